@@ -54,13 +54,20 @@ def _closes_once(brackets: Column) -> Column:
             .alias("z"),
         ),
     )
-    return scan["z"] == F.length(brackets)
+    # An object or array whose children are all flat closes only at the end;
+    # that is nearly every payload, so the scan runs only for the rest.
+    flat = r"^(?:\{(?:\{\}|\[\])*\}|\[(?:\{\}|\[\])*\])$"
+    return F.when(brackets.rlike(flat), F.lit(True)).otherwise(scan["z"] == F.length(brackets))
 
 
-def single_json_value(text: Column) -> Column:
-    """True when ``text`` (already accepted by ``try_parse_json``) holds
-    nothing after its first JSON value."""
-    trimmed = F.regexp_replace(text, _JSON_WS_EDGES, "")
+def json_trim(text: Column) -> Column:
+    """Text without JSON whitespace at either end."""
+    return F.trim(text, F.lit(" \t\n\r"))
+
+
+def single_json_value(trimmed: Column) -> Column:
+    """True when the trimmed text (already accepted by ``try_parse_json``)
+    holds nothing after its first JSON value."""
     collapsed = F.regexp_replace(trimmed, _STRING_LITERAL, '"')
     first = F.substring(collapsed, 1, 1)
     last = F.substring(collapsed, -1, 1)
@@ -131,24 +138,54 @@ def _typed(x: Column, t: Column, kind: str) -> Column:
     return F.when(t.startswith("OBJECT"), F.lit(True))
 
 
-def with_fields(df: DataFrame, v: str = "v") -> DataFrame:
-    """Materialise every known payload field once, in three projections:
-    the variant value, its type name, then ``_p_<path>`` (key present),
-    ``_n_<path>`` (present and not JSON null) and ``_val_<path>`` (the value
-    in its type, null when it has another type). Rules and record builders
-    read these columns, which keeps generated code small and work single."""
+# Which (kind, model) reads each path; a message only extracts its own.
+_READING_1C = {"seq", "wdBm", "freq", "mag", "tamb", "tsky", "hash", "tstamp"}
+_READING_4C = {"seq", "wdBm", "tamb", "tsky", "hash", "tstamp"} | {
+    f"F{i}" for i in range(1, 5)
+} | {f"F{i}.{k}" for i in range(1, 5) for k in ("freq", "mag")}
+_REGISTER_1C = {"mac", "calib", "filter1", "offsethz", "firmware", "date", "tstamp"}
+_REGISTER_4C = {"mac", "firmware", "date", "tstamp"} | {f"F{i}" for i in range(1, 5)} | {
+    f"F{i}.{k}" for i in range(1, 5) for k in ("calib", "band", "offsethz")
+}
+USED_BY = {
+    ("reading", "1C"): _READING_1C,
+    ("reading", "4C"): _READING_4C,
+    ("register", "1C"): _REGISTER_1C,
+    ("register", "4C"): _REGISTER_4C,
+}
+
+
+def _used(path: str, kind: Column, model: Column) -> Column:
+    cond = F.lit(False)
+    for (k, m), paths in USED_BY.items():
+        if path in paths:
+            cond = cond | ((kind == k) & (model == m))
+    return cond
+
+
+def with_fields(df: DataFrame, v: str = "v", kind: str = "kind", model: str = "model") -> DataFrame:
+    """Materialise the payload fields a message's kind and model use, once,
+    in three projections: the variant value, its type name, then
+    ``_p_<path>`` (key present), ``_n_<path>`` (present and not JSON null)
+    and ``_val_<path>`` (the value in its type, null when it has another
+    type). Fields a message does not use stay null and cost nothing. Rules
+    and record builders read these columns, which keeps generated code small
+    and work single."""
     paths = list(FIELD_TYPES)
-    df = df.select("*", *[field(F.col(v), f"$.{p}").alias(f"_x_{_slug(p)}") for p in paths])
+    k, m = F.col(kind), F.col(model)
+    df = df.select(
+        "*", *[F.when(_used(p, k, m), field(F.col(v), f"$.{p}")).alias(f"_x_{_slug(p)}") for p in paths]
+    )
     df = df.select("*", *[vtype(F.col(f"_x_{_slug(p)}")).alias(f"_t_{_slug(p)}") for p in paths])
     out = []
-    for p, kind in FIELD_TYPES.items():
+    for p, kind_name in FIELD_TYPES.items():
         x, t = F.col(f"_x_{_slug(p)}"), F.col(f"_t_{_slug(p)}")
         out += [
             x.isNotNull().alias(f"_p_{_slug(p)}"),
             (x.isNotNull() & (t != "VOID")).alias(f"_n_{_slug(p)}"),
-            _typed(x, t, kind).alias(f"_val_{_slug(p)}"),
+            _typed(x, t, kind_name).alias(f"_val_{_slug(p)}"),
         ]
-    drop = [f"_{k}_{_slug(p)}" for p in paths for k in ("x", "t")]
+    drop = [f"_{c}_{_slug(p)}" for p in paths for c in ("x", "t")]
     return df.select("*", *out).drop(*drop)
 
 

@@ -79,36 +79,34 @@ def decode(df: DataFrame) -> DataFrame:
     status is bad_encoding, bad_json, not_object, missing_name or ok; name is
     the 'name' string exactly as sent when status is ok.
     """
-    text = P.payload_text(F.col("payload"))
-    df = df.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
-    parsed = F.col("_v").isNotNull() & P.single_json_value(F.col("_text"))
+    df = df.withColumn("_text", P.payload_text(F.col("payload")))
+    df = df.withColumn("_trim", P.json_trim(F.col("_text"))).withColumn("_v", F.try_parse_json("_text"))
+    parsed = F.col("_v").isNotNull() & P.single_json_value(F.col("_trim"))
     df = df.withColumn("v", F.when(parsed, F.col("_v")))
-    is_obj = P.vtype(F.col("v")).startswith("OBJECT")
-    name_v = P.field(F.col("v"), "$.name")
-    df = df.withColumn("_name_v", name_v)
+    is_obj = F.startswith(F.col("_trim"), F.lit("{"))
+    df = df.withColumn("_name_v", F.when(F.col("v").isNotNull() & is_obj, P.field(F.col("v"), "$.name")))
     status = (
         F.when(F.col("_text").isNull(), "bad_encoding")
         .when(F.col("v").isNull(), "bad_json")
         .when(~is_obj, "not_object")
-        .when(P.vtype(F.col("_name_v")) != "STRING", "missing_name")
+        .when(F.coalesce(P.vtype(F.col("_name_v")) != "STRING", F.lit(True)), "missing_name")
         .otherwise("ok")
     )
     name = F.try_variant_get(F.col("_name_v"), "$", "string")
     return (
         df.withColumn("status", status)
         .withColumn("name", F.when(F.col("status") == "ok", name))
-        .drop("_text", "_v", "_name_v")
+        .drop("_text", "_trim", "_v", "_name_v")
     )
 
 
 def with_model(df: DataFrame) -> DataFrame:
     """``model`` = '4C' when the payload object has key F4 (any value, null
-    included; the test is case-sensitive), else '1C'. Needs
-    :func:`skyglow.functions.payload.with_fields`."""
+    included; the test is case-sensitive), else '1C'."""
     return df.withColumn(
         "model",
         F.when(F.col("status") != "ok", F.lit(None).cast("string"))
-        .when(P.Field("F4").has_key(), "4C")
+        .when(P.field(F.col("v"), "$.F4").isNotNull(), "4C")
         .otherwise("1C"),
     )
 
@@ -242,7 +240,7 @@ def classify(
     and the final ``reason`` (null = accepted). One row per landed row; the
     parsed payload and its materialised fields stay for the record builders."""
     df = decode(with_kind(select_topics(messages, params), params))
-    df = with_model(P.with_fields(df))
+    df = P.with_fields(with_model(df))
     df = with_list_flags(df, name_lists)
     df = df.withColumn(
         "outcome",
