@@ -140,7 +140,7 @@ DECODED_VALUE_COLUMNS = [
 ]
 
 
-def decoded_columns(classified: DataFrame) -> DataFrame:
+def decoded_columns(classified: DataFrame, keep_payload: bool = False) -> DataFrame:
     """The narrow, typed projection of classified messages: screening
     columns, the payload of rejected messages only, and every typed value
     (lenient: null when a value has the wrong type), so that later stages
@@ -150,6 +150,7 @@ def decoded_columns(classified: DataFrame) -> DataFrame:
     values (mac, firmware, zp/filter/offset per channel) for registrations.
     Four-channel values come from F1..F4 only; offsets are 0.0 when absent
     or null; channel values are null when their object is not an object.
+    With ``keep_payload`` the landed payload of every message is kept too.
     """
     four = F.col("model") == "4C"
     reading = F.col("kind") == "reading"
@@ -206,4 +207,5 @@ def decoded_columns(classified: DataFrame) -> DataFrame:
         "outcome",
         "reason",
         *[vals[c].alias(c) for c in DECODED_VALUE_COLUMNS],
+        *(["payload"] if keep_payload else []),
     )
