@@ -31,6 +31,10 @@ DEFAULT_DEPTH = 7
 # Target readings per chunk of one device: large enough that edge rows are a
 # negligible share, small enough that one chunk is a modest task.
 DEFAULT_CHUNK_ROWS = 1_000_000
+# Most devices whose per-device chunk bounds (three numbers each) are
+# broadcast; beyond that the bounds are joined with a shuffle, where adaptive
+# execution splits the partition of a hot device.
+MAX_BROADCAST_DEVICES = 2_000_000
 
 
 def half_window(depth: int) -> int:
@@ -65,7 +69,10 @@ def device_settings(readings: DataFrame, settings: DataFrame) -> DataFrame:
 
 def _chunk_of(readings: DataFrame, chunk_rows: int) -> DataFrame:
     """Add ``chunk``: a number rising with msg_id inside each device, cutting
-    the device's msg_id span into about ``count / chunk_rows`` equal ranges."""
+    the device's msg_id span into about ``count / chunk_rows`` equal ranges.
+
+    The bounds table has one row per device; its row count is checked before
+    it is broadcast, so the readings are never shuffled by device alone."""
     stats = readings.groupBy("name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("msg_id").alias("_lo"),
@@ -77,6 +84,8 @@ def _chunk_of(readings: DataFrame, chunk_rows: int) -> DataFrame:
         "_lo",
         ((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / chunks).alias("_width"),
     )
+    if stats.count() <= MAX_BROADCAST_DEVICES:
+        stats = F.broadcast(stats)
     return (
         readings.join(stats, on="name", how="inner")
         .withColumn(

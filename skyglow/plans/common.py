@@ -112,8 +112,15 @@ class Tables:
         return self.device_history.select(*DEVICE_COLUMNS)
 
     def devices(self) -> DataFrame:
-        """The device table after merging this input's registrations."""
-        return D.register_devices(self.history(), self.registration_records())
+        """The device table after merging this input's registrations,
+        written as a new table version in the shared checkpoint folder and
+        read back (so joins see its real size and broadcast it when small)."""
+        if "_devices" not in self._cache:
+            merged = D.register_devices(self.history(), self.registration_records())
+            path = new_work_dir(self.spark, "devices")
+            merged.write.parquet(path)
+            self._cache["_devices"] = self.spark.read.parquet(path).select(*DEVICE_COLUMNS)
+        return self._cache["_devices"]
 
     def resolved(self) -> tuple[DataFrame, DataFrame]:
         """(kept readings with ``version``, unregistered kept readings)."""
