@@ -132,3 +132,28 @@ def alarm_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run one watchdog pass into a fresh folder; returns the final ledger."""
     ledger, _ = run_alarm_pass(spark, tables_dir, new_work_dir(spark, "alarm-pass"))
     return ledger
+
+
+# Reference SQL (DuckDB): pending alarms oldest first, with their number.
+PENDING_ALARMS_SQL = """
+SELECT detected_at, count(*) OVER () AS pending
+FROM alarm_ledger
+WHERE notified_at IS NULL
+ORDER BY detected_at
+"""
+
+# Reference SQL (DuckDB): the digest re-sent for every pending alarm.
+PENDING_DIGEST_SQL = """
+SELECT 'Database alarm' AS subject,
+       'stopped writing measurements at:' || chr(10) ||
+       string_agg(strftime(detected_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), chr(10) ORDER BY detected_at) AS body
+FROM (SELECT DISTINCT detected_at FROM alarm_ledger WHERE notified_at IS NULL)
+HAVING count(*) > 0
+"""
+
+# Reference SQL (DuckDB): the ledger after a delivered notice at the end of
+# the default check range.
+LEDGER_MARKED_SQL = """
+SELECT detected_at, coalesce(notified_at, TIMESTAMPTZ '2026-09-11 00:00:00+00') AS notified_at
+FROM alarm_ledger
+"""

@@ -204,3 +204,22 @@ def ingest_batch(spark: SparkSession, tables_dir: str, out_root: str | None = No
     given) output folder; returns the stored readings."""
     root = out_root or new_work_dir(spark, "ingest")
     return run_ingest_batch(spark, tables_dir, root)
+
+
+# Reference SQL (DuckDB): filter settings with the latest command applied.
+MERGED_SETTINGS_SQL = """
+WITH c AS (
+  SELECT name,
+         arg_max(divisor, msg_id) FILTER (WHERE divisor IS NOT NULL) AS c_div,
+         arg_max(buffered, msg_id) FILTER (WHERE buffered IS NOT NULL) AS c_buf,
+         bool_or(coalesce(flush, false)) AS c_flush,
+         max(msg_id) AS last_msg_id
+  FROM controls GROUP BY name
+)
+SELECT coalesce(s.name, c.name) AS name,
+       CAST(coalesce(c.c_div, s.divisor) AS INTEGER) AS divisor,
+       coalesce(c.c_buf, s.buffered) AS buffered,
+       coalesce(c.c_flush, false) AS flushing,
+       c.last_msg_id
+FROM filter_settings s FULL OUTER JOIN c ON s.name = c.name
+"""

@@ -179,3 +179,18 @@ def active_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = Tables(spark, tables_dir).outcomes()
     acc = out.filter(F.col("reason").isNull() & (F.col("kind") == "reading"))
     return ST.active_devices(acc)
+
+
+# Reference SQL (DuckDB, landed tables as views): one row per distinct message.
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT msg_id, received_at, topic, retain, payload
+FROM messages
+"""
+
+# Reference SQL (DuckDB): distinct messages on the subscribed topics.
+SUBSCRIBED_MESSAGES_SQL = """
+SELECT DISTINCT msg_id, received_at, topic, retain, payload
+FROM messages
+WHERE regexp_full_match(topic, 'NSKY/register')
+   OR regexp_full_match(topic, 'NSKY/[^/]*/reading')
+"""
