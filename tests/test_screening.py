@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,8 +18,6 @@ from skyglow.plans.common import Tables
 from skyglow.schemas import MESSAGES
 from tests import model
 
-import re
-
 
 def model_outcomes(tables_dir):
     msgs = pq.read_table(f"{tables_dir}/messages.parquet").to_pylist()
