@@ -11,12 +11,18 @@ when the caller gives one and the session has none.
 from __future__ import annotations
 
 import os
+import re
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Applications whose workers have this package, and where they fetch it from.
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
+
 
 def build_session(
     master: str | None = None,
@@ -56,29 +62,50 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; the data and all rules are UTC."""
+    """Make a session ready for these jobs; repeated calls do nothing more.
+
+    Pins the session time zone to UTC (the data and all rules are UTC) and
+    sends this package to the Python workers, as ``--py-files`` would.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.TemporaryDirectory(prefix="skyglow-")
+        archive = os.path.join(folder.name, "skyglow")
+        context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped[context.applicationId] = folder
     return spark
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a session on one machine (a ``local`` master) gets a temporary folder
+    when the setting is missing; on a cluster that is an error.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables, checkpoints "
-            "or staged inputs need a shared folder for them"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables, checkpoints "
+                "or staged inputs need a shared folder for them"
+            )
+        root = tempfile.mkdtemp(prefix="skyglow-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     return root or None
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/skyglow/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, uniquely named folder under the shared checkpoint folder,
+    removed when the session's process ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/skyglow/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
 def table_path(tables_dir: str, name: str) -> str:
