@@ -196,7 +196,9 @@ class Codec:
         return " ".join(self._tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
-_codec = lru_cache(maxsize=1)(Codec)
+@lru_cache(maxsize=1)
+def _codec(vocabulary_json: str) -> Codec:
+    return Codec(vocabulary_json)
 
 
 def _encode(vocabulary_json: str, decoded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
