@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are an aggregate and a join, so a node with very many links is spread out.
     Links of a node to itself and repeated links do no harm; no links, no rows.
     """
-    edges = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    given = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges, before = given, None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -31,5 +31,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    alone = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    return alone.join(ends, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    return nodes.join(ends, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
