@@ -19,6 +19,6 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage at a point that survives lost executors. The folder goes
     when the session ends.
     """
-    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

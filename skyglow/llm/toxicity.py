@@ -110,8 +110,8 @@ def toxicity_scores(
     docs: DataFrame,
     labels: DataFrame,
     usable: Column | None = None,
-    most_toxic: int = 4_000,
-    most_unlabelled: int = 12_000,
+    most_toxic: int = 2_000,
+    most_unlabelled: int = 6_000,
     most_features: int = 512,
 ) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every row.
