@@ -13,6 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: The very end of a topic; "$" would also match before a final line feed.
+_END = r"(?![\s\S])"
+
+
 def _quote(level: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in level)
 
@@ -25,10 +29,10 @@ def mqtt_regex(pattern: str) -> str:
         levels = levels[:-1]
     parts = ["[^/]*" if lvl == "+" else _quote(lvl) for lvl in levels]
     if not multi:
-        return "^" + "/".join(parts) + "$"
+        return "^" + "/".join(parts) + _END
     if not parts:
-        return "^.*$"
-    return "^" + "/".join(parts) + "(/.*)?$"
+        return r"^[\s\S]*"
+    return "^" + "/".join(parts) + r"(/[\s\S]*)?" + _END
 
 
 def matches_any(topic: Column, patterns: Iterable[str]) -> Column:

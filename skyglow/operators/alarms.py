@@ -198,10 +198,11 @@ def digest(times: DataFrame, subject: str = SUBJECT, header: str = STALL_HEADER)
 
 
 def mark_notified(ledger: DataFrame, now: dt.datetime, delivered: bool = True) -> DataFrame:
-    """Stamp every pending alarm with ``now`` (whole seconds) if delivered."""
+    """Stamp every pending alarm with ``now`` (whole seconds; UTC if it has no
+    zone) if delivered."""
     if not delivered:
         return ledger.select("detected_at", "notified_at")
-    stamp = F.date_trunc("second", F.lit(now).cast("timestamp"))
+    stamp = F.timestamp_seconds(F.lit(_epoch(now)))
     return ledger.select("detected_at", F.coalesce(F.col("notified_at"), stamp).alias("notified_at"))
 
 

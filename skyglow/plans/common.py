@@ -72,8 +72,12 @@ class Tables:
 
     def outcomes(self) -> DataFrame:
         """One row per selected msg_id: msg_id, received_at, kind, name,
-        model, status, reason."""
-        return self.decoded().select("msg_id", "received_at", "kind", "name", "model", "status", "reason")
+        model, status, reason. Read from the decoded table if a job has one;
+        a job that needs no more than this does not write it."""
+        columns = ["msg_id", "received_at", "kind", "name", "model", "status", "reason"]
+        if "_decoded" in self._cache:
+            return self.decoded().select(*columns)
+        return S.one_per_message(self.classified().select(*columns))
 
     def accepted(self, kind: str) -> DataFrame:
         return self.decoded().filter(F.col("reason").isNull() & (F.col("kind") == kind))

@@ -69,17 +69,28 @@ def readings_write(
     spark: SparkSession,
     tables_dir: str,
     readings_root: str | None = None,
-    batch_id: str = "batch",
+    batch_id: str | None = None,
     params: JobParams = DEFAULTS,
 ) -> DataFrame:
     """Store resolved readings (source 'DIRECT', partitioned by date) and
-    return this batch's stored rows; writing the batch again replaces them."""
-    stored, _, _ = Tables(spark, tables_dir, params).stored()
+    return this batch's stored rows; writing the batch again replaces them.
+    Without ``batch_id`` the batch is named after its messages."""
+    t = Tables(spark, tables_dir, params)
+    batch_id = batch_id or batch_name(t.messages)
+    stored, _, _ = t.stored()
     root = readings_root or new_work_dir(spark, "readings")
     write_facts(stored, root, batch_id)
     return read_facts(spark, root, batch_id).select(*STORED_READING_COLUMNS)
 
 
+def batch_name(messages: DataFrame) -> str:
+    """A name for a batch that follows from its messages: the same input gets
+    the same one, another input another."""
+    ids = F.xxhash64("msg_id").cast("decimal(20,0)")
+    low, high, total = messages.agg(F.min("msg_id"), F.max("msg_id"), F.sum(ids)).first()
+    return f"{low}-{high}-{int(total or 0) % (1 << 32):08x}"
+
+
 @dataclass(frozen=True)
 class IngestOutputs:
     """Where the batch job writes: fact tables are replay-safe per batch id,
@@ -106,7 +117,7 @@ def run_ingest_batch(
     spark: SparkSession,
     tables_dir: str,
     out_root: str,
-    batch_id: str = "batch",
+    batch_id: str | None = None,
     params: JobParams = DEFAULTS,
 ) -> DataFrame:
     """The whole batch job: landed messages to stored readings, device table,
@@ -117,10 +128,12 @@ def run_ingest_batch(
     'unauthorised' readings, partitioned by day), ``devices`` (a new version
     of the device table per batch id) and ``counters`` (ingest and storage
     counters). Rerunning with the same input and batch id leaves every table
-    as it was. Returns the stored readings of this batch.
+    as it was, also after a run that was killed. Without ``batch_id`` the batch
+    is named after its messages. Returns the stored readings of this batch.
     """
     out = IngestOutputs(out_root)
     t = Tables(spark, tables_dir, params)
+    batch_id = batch_id or batch_name(t.messages)
     stored, unregistered, unauthorised = t.stored()
 
     late_rejects = unregistered.select("msg_id", F.lit("unregistered").alias("reason")).unionByName(
@@ -130,27 +143,14 @@ def run_ingest_batch(
     all_rejects = rejects(t).unionByName(later)
     write_facts(all_rejects.withColumn("day", ST.utc_date(F.col("received_at"))), out.rejects, batch_id, ("day",))
 
-    devices_path = out.devices(batch_id)
-    if not _complete(spark, devices_path):
-        write_new_version(t.devices().select(*DEVICE_COLUMNS), devices_path, read_from=(tables_dir,))
+    t.devices().select(*DEVICE_COLUMNS).write.mode("overwrite").parquet(out.devices(batch_id))
 
     write_facts(stored, out.readings, batch_id)
-    counters_path = out.counters(batch_id)
-    if not _complete(spark, counters_path):
-        counters = store_counts_of(t).unionByName(_ingest_counters_long(t))
-        write_new_version(counters, counters_path)
+    counters = store_counts_of(t).unionByName(_ingest_counters_long(t))
+    counters.write.mode("overwrite").parquet(out.counters(batch_id))
     return read_facts(spark, out.readings, batch_id).select(*STORED_READING_COLUMNS)
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """True when a whole-table write already finished at ``path``."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _ingest_counters_long(t: Tables) -> DataFrame:
     c = ST.ingest_counts(t.outcomes())
     return c.select(

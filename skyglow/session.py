@@ -98,14 +98,14 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder,
-    removed when the session's process ends."""
+    """A path for one table or stream, not yet there, in a fresh folder under
+    the shared checkpoint folder. The folder goes when the session's process ends."""
     path = f"{checkpoint_root(spark).rstrip('/')}/skyglow/{purpose}-{uuid.uuid4().hex[:12]}"
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files.mkdirs(folder)
     files.deleteOnExit(folder)
-    return path
+    return f"{path}/data"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -55,9 +55,14 @@ def read_envelopes(spark: SparkSession, source_dir: str, params: StreamParams =
 
 
 def deduplicated(envelopes: DataFrame, params: StreamParams = DEFAULTS) -> DataFrame:
-    """One row per msg_id: repeated deliveries within the watermark delay
-    are dropped; the dedup state expires with the watermark."""
-    return envelopes.withWatermark("received_at", params.watermark_delay).dropDuplicatesWithinWatermark(["msg_id"])
+    """One row per msg_id, however late it or its repetition comes.
+
+    The ids seen stay in the state, since an id that is forgotten could be
+    counted twice and a watermark before this step would drop late messages
+    unseen. The watermark set here only closes intervals further down. For long
+    streams choose the RocksDB state store, which keeps the ids on disk.
+    """
+    return envelopes.dropDuplicates(["msg_id"]).withWatermark("received_at", params.watermark_delay)
 
 
 def messages_of(envelopes: DataFrame) -> DataFrame:

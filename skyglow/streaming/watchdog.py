@@ -115,6 +115,14 @@ def live_stall_watch(
     """Alarms raised by wall-clock timers when stored readings stop arriving
     for ``idle_seconds`` (default: the observation window), one per silence."""
     idle = idle_seconds if idle_seconds is not None else grid.observe_seconds
-    return covered_slots(stored, grid, delay).groupBy("network").applyInPandasWithState(
+    # A reading a minute (or a tenth of the idle time) is enough to reset the timer.
+    step = max(1, min(60, idle // 10))
+    beats = (
+        stored.select("received_at", F.floor(F.unix_seconds("received_at") / step).alias("beat"))
+        .withWatermark("received_at", delay)
+        .dropDuplicatesWithinWatermark(["beat"])
+        .select(F.lit(0).alias("network"), "received_at")
+    )
+    return beats.groupBy("network").applyInPandasWithState(
         _live_step(idle), LIVE_SCHEMA, LIVE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
