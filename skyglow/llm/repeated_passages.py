@@ -5,7 +5,9 @@ smallest hash among a window's 8-word runs is its minimiser; neighbouring
 windows mostly share it, and go to its bucket as one packed string of window
 hashes. Equal windows have equal minimisers, so they meet in one bucket, where
 sorting brings equal strings, and then equal windows, next to each other. Both
-passes stream: a bucket is never held in memory, however common its text.
+passes stream: a bucket is never held in memory, however common its text. Of
+strings that repeat within a few megabytes of text, one stands for all in its
+bucket, so a passage in very many documents does not pile up in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.llm.tables import read_table
-from skyglow.llm.words import SPACES, alphabet, hash_words, run_hashes, text_slices, word_grams
+from skyglow.llm.words import SPACES, alphabet, hash_words, mix, run_hashes, text_slices, word_grams
 
 _RUN = 8
 _PLACE = np.uint64((1 << 24) - 1)
@@ -36,7 +38,12 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pack(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows that share a minimiser, packed: 6 bytes of hash for each."""
+    """Windows that share a minimiser, packed: 6 bytes of hash for each.
+
+    Equal strings of one slice of text are known to repeat. The first goes to
+    its bucket; all go on as rows without a string, spread over the buckets by a
+    key whose low bits, zero in minimisers, hold the number of windows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = alphabet(SPACES, fold_case=False)
@@ -56,16 +63,24 @@ def _pack(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 lowest = lowest[inside]
                 breaks = (lowest[1:] != lowest[:-1]) | (inside[1:] != inside[:-1] + 1)
                 starts = np.append(0, np.flatnonzero(breaks) + 1)
-                hashes = run_hashes(words.hashes, window)[inside].view(np.uint8).reshape(-1, 8)[:, :_BYTES]
-                ends = np.append(starts, len(inside)).astype(np.int32) * _BYTES
+                whole = run_hashes(words.hashes, window)[inside]
+                hashes = np.ascontiguousarray(whole.view(np.uint8).reshape(-1, 8)[:, :_BYTES])
+                ends = np.append(starts, len(inside))
                 packed = pa.Array.from_buffers(
-                    pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(hashes))]
+                    pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32) * _BYTES), pa.py_buffer(hashes)]
                 )
+                # The first and the last window of a string hold all its words.
+                names = mix(whole[starts]) + whole[ends[1:] - 1]
+                _, sent, name, copies = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+                known = np.flatnonzero(copies[name] > 1)
                 first = inside[starts]
+                spread = mix(first[known].astype(np.uint64) + whole[starts[known]]) & ~_PLACE
+                keys = np.append(lowest[starts[sent]] & ~_PLACE, spread | np.diff(ends)[known].astype(np.uint64))
+                first = first[np.append(sent, known)]
                 yield pa.record_batch(
                     [
-                        pa.array((lowest[starts] & ~_PLACE).view(np.int64)),
-                        packed,
+                        pa.array(keys.view(np.int64)),
+                        pa.concat_arrays([packed.take(pa.array(sent)), pa.nulls(len(known), pa.binary())]),
                         part.column("doc_id").take(pa.array(row[first])),
                         pa.array((first - words.first[row[first]]).astype(np.int32)),
                     ],
@@ -84,7 +99,9 @@ def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         spans: list[tuple[int, int, int]] = []
         split: list[tuple[int, bytes, int, int]] = []
         for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if row[0] != group:
+            if row[1] is None:
+                spans.append((row[2], row[3], row[0] & int(_PLACE)))
+            elif row[0] != group:
                 group, packed, first, others, repeated = row[0], row[1], row, False, False
             elif row[1] == packed:
                 if not repeated:
