@@ -106,23 +106,22 @@ def register_devices(devices: DataFrame, registrations: DataFrame) -> DataFrame:
     return old.select(*DEVICE_COLUMNS).unionByName(opened.select(*DEVICE_COLUMNS))
 
 
-def resolve_latest(readings: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attach each reading to its device's current version, whatever the
-    reading's own time. Returns (resolved, unregistered)."""
-    current = devices.filter(F.col("is_current")).select("name", "version")
-    resolved = readings.join(current, "name", "inner")
-    unregistered = readings.join(current, "name", "left_anti")
-    return resolved, unregistered
-
-
-def resolve_as_of(readings: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attach each reading to the version valid when it arrived:
-    valid_from <= msg_id < valid_to (null valid_to is open). Returns
-    (resolved, unregistered); a reading before its device's first version is
-    unregistered. Versions of a name never overlap, so at most one matches."""
+def with_latest_version(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every reading with its device's current ``version``, whatever the
+    reading's own time; ``known`` is null where the device has none."""
+    current = devices.filter(F.col("is_current")).select("name", "version", F.lit(True).alias("known"))
+    return readings.join(current, "name", "left")
+
+
+def with_version_as_of(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every reading with the ``version`` valid when it arrived:
+    valid_from <= msg_id < valid_to (null valid_to is open). ``known`` is null
+    where there was none, also before a device's first version. Versions of a
+    name never overlap, so at most one matches."""
     v = devices.select(
         F.col("name").alias("_dname"),
         F.col("version"),
+        F.lit(True).alias("known"),
         F.col("valid_from").alias("_from"),
         F.col("valid_to").alias("_to"),
     )
@@ -131,9 +130,23 @@ def resolve_as_of(readings: DataFrame, devices: DataFrame) -> tuple[DataFrame, D
         & (F.col("_from") <= F.col("msg_id"))
         & (F.col("_to").isNull() | (F.col("msg_id") < F.col("_to")))
     )
-    resolved = readings.join(v, cond, "inner").drop("_dname", "_from", "_to")
-    unregistered = readings.join(v, cond, "left_anti")
-    return resolved, unregistered
+    return readings.join(v, cond, "left").drop("_dname", "_from", "_to")
+
+
+def split_known(versioned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(resolved, unregistered) readings of one of the two joins above."""
+    resolved = versioned.filter(F.col("known")).drop("known")
+    return resolved, versioned.filter(F.col("known").isNull()).drop("known", "version")
+
+
+def resolve_latest(readings: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(resolved, unregistered) readings by their device's current version."""
+    return split_known(with_latest_version(readings, devices))
+
+
+def resolve_as_of(readings: DataFrame, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(resolved, unregistered) readings by the version valid on arrival."""
+    return split_known(with_version_as_of(readings, devices))
 
 
 def authorised_only(

@@ -104,6 +104,7 @@ def run_alarm_pass(
     grid: A.CheckGrid = A.DEFAULT_GRID,
     now: dt.datetime | None = None,
     delivered: bool = True,
+    ledger_from: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """One watchdog run; writes ``ledger`` (a new version) and ``outbox``
     under ``out_root`` and returns (ledger, outbox).
@@ -112,9 +113,12 @@ def run_alarm_pass(
     if delivered); detections are computed; those not in the ledger are
     appended unnotified; their digest is sent and, if delivered, every
     pending alarm is marked. No-contact notices go to the outbox only.
+    ``ledger_from`` is the ledger that the run before has written; without it
+    the landed ledger is the start.
     """
     now = now or grid.end
-    t = Tables(spark, tables_dir)
+    given = {"alarm_ledger": spark.read.parquet(ledger_from)} if ledger_from else {}
+    t = Tables(spark, tables_dir, **given)
     ledger = t.alarm_ledger.select("detected_at", "notified_at")
     retry = A.digest(ledger.filter(F.col("notified_at").isNull()))
     fresh = A.new_alarms(candidates(t, grid), ledger)
@@ -123,7 +127,7 @@ def run_alarm_pass(
         retry.unionByName(A.digest(fresh))
         .unionByName(A.no_contact(spark, S.select_topics(t.messages).select("received_at"), grid).select("subject", "body"))
     )
-    write_new_version(final, f"{out_root}/ledger", read_from=(tables_dir,))
+    write_new_version(final, f"{out_root}/ledger", read_from=(tables_dir, ledger_from or ""))
     write_new_version(outbox, f"{out_root}/outbox")
     return spark.read.parquet(f"{out_root}/ledger"), spark.read.parquet(f"{out_root}/outbox")
 

@@ -35,13 +35,16 @@ DEFAULTS = JobParams()
 
 
 class Tables:
-    """The landed tables of one folder, read (and schema-checked) on demand."""
+    """The landed tables of one folder, read (and schema-checked) on demand.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, params: JobParams = DEFAULTS):
+    Tables given by name take the place of those in the folder: the device
+    table or alarm ledger that the run before has left, for instance."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, params: JobParams = DEFAULTS, **given: DataFrame):
         self.spark = prepare(spark)
         self.dir = tables_dir
         self.params = params
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "dir", "params"):
@@ -126,12 +129,20 @@ class Tables:
             self._cache["_devices"] = self.spark.read.parquet(path).select(*DEVICE_COLUMNS)
         return self._cache["_devices"]
 
+    def versioned(self) -> DataFrame:
+        """Kept readings with the ``version`` of their device, if ``known``.
+        Written once in the shared checkpoint folder: stored rows, rejects and
+        counters all start here, and readings are thinned only once a job."""
+        if "_versioned" not in self._cache:
+            attach = D.with_version_as_of if self.params.resolve == "as_of" else D.with_latest_version
+            path = new_work_dir(self.spark, "versioned")
+            attach(self.kept().select(*READING_COLUMNS), self.devices()).write.parquet(path)
+            self._cache["_versioned"] = self.spark.read.parquet(path)
+        return self._cache["_versioned"]
+
     def resolved(self) -> tuple[DataFrame, DataFrame]:
         """(kept readings with ``version``, unregistered kept readings)."""
-        kept = self.kept().select(*READING_COLUMNS)
-        if self.params.resolve == "as_of":
-            return D.resolve_as_of(kept, self.devices())
-        return D.resolve_latest(kept, self.devices())
+        return D.split_known(self.versioned())
 
     def stored(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """(stored readings, unregistered, unauthorised)."""
@@ -146,3 +157,11 @@ def stored_rows(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("source", F.lit("DIRECT")).withColumn(
         "date", utc_date(F.col("tstamp"))
     ).select(*STORED_READING_COLUMNS)
+
+
+def batch_name(messages: DataFrame) -> str:
+    """A name for a batch that follows from its messages: the same input gets
+    the same one, another input another."""
+    ids = F.xxhash64("msg_id").cast("decimal(20,0)")
+    low, high, total = messages.agg(F.min("msg_id"), F.max("msg_id"), F.sum(ids)).first()
+    return f"{low}-{high}-{int(total or 0) % (1 << 32):08x}"

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.operators import devices as D
-from skyglow.operators import screening as S
 from skyglow.operators import stats as ST
-from skyglow.plans.common import DEFAULTS, JobParams, Tables
-from skyglow.plans.ingest import rejects
-from skyglow.schemas import DEVICE_COLUMNS, MESSAGE_COLUMNS, STORED_READING_COLUMNS
+from skyglow.plans.common import DEFAULTS, JobParams, Tables, batch_name
+from skyglow.plans.ingest import rejected_readings, rejects, write_rejects
+from skyglow.schemas import DEVICE_COLUMNS
 from skyglow.session import new_work_dir
 from skyglow.sinks import read_facts, write_facts, write_new_version
 
@@ -29,23 +28,34 @@ def device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.device_changes(t.history(), t.registration_records())
 
 
-def resolve_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept readings attached to their device's current version."""
-    resolved, _ = Tables(spark, tables_dir).resolved()
+def _resolve(t: Tables, rejects_root: str | None) -> DataFrame:
+    """Resolved readings; the others go to the rejects as 'unregistered'."""
+    resolved, unregistered = t.resolved()
+    write_rejects(t, rejected_readings(t, unregistered, "unregistered"), rejects_root)
     return resolved.select("msg_id", "name", "version")
 
 
-def resolve_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept readings attached to the version valid when they arrived."""
-    resolved, _ = Tables(spark, tables_dir, JobParams(resolve="as_of")).resolved()
-    return resolved.select("msg_id", "name", "version")
+def resolve_latest(spark: SparkSession, tables_dir: str, rejects_root: str | None = None) -> DataFrame:
+    """Kept readings attached to their device's current version; readings of
+    unknown devices go to the rejects table."""
+    return _resolve(Tables(spark, tables_dir), rejects_root)
+
 
+def resolve_as_of(spark: SparkSession, tables_dir: str, rejects_root: str | None = None) -> DataFrame:
+    """Kept readings attached to the version valid when they arrived; those
+    without one go to the rejects table."""
+    return _resolve(Tables(spark, tables_dir, JobParams(resolve="as_of")), rejects_root)
 
-def authorised_only(spark: SparkSession, tables_dir: str, auth_filter: bool = True) -> DataFrame:
-    """Resolved readings of devices authorised by hand (filter on)."""
+
+def authorised_only(
+    spark: SparkSession, tables_dir: str, auth_filter: bool = True, rejects_root: str | None = None
+) -> DataFrame:
+    """Resolved readings of devices authorised by hand (filter on); the others
+    go to the rejects table."""
     t = Tables(spark, tables_dir)
     resolved, _ = t.resolved()
-    kept, _ = D.authorised_only(resolved, t.authorisations, auth_filter)
+    kept, unauthorised = D.authorised_only(resolved, t.authorisations, auth_filter)
+    write_rejects(t, rejected_readings(t, unauthorised, "unauthorised"), rejects_root)
     return kept.select("msg_id", "name", "version")
 
 
@@ -80,15 +90,7 @@ def readings_write(
     stored, _, _ = t.stored()
     root = readings_root or new_work_dir(spark, "readings")
     write_facts(stored, root, batch_id)
-    return read_facts(spark, root, batch_id).select(*STORED_READING_COLUMNS)
-
-
-def batch_name(messages: DataFrame) -> str:
-    """A name for a batch that follows from its messages: the same input gets
-    the same one, another input another."""
-    ids = F.xxhash64("msg_id").cast("decimal(20,0)")
-    low, high, total = messages.agg(F.min("msg_id"), F.max("msg_id"), F.sum(ids)).first()
-    return f"{low}-{high}-{int(total or 0) % (1 << 32):08x}"
+    return read_facts(spark, root, batch_id, stored.schema)
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,7 @@ def run_ingest_batch(
     out_root: str,
     batch_id: str | None = None,
     params: JobParams = DEFAULTS,
+    devices_from: str | None = None,
 ) -> DataFrame:
     """The whole batch job: landed messages to stored readings, device table,
     rejects and counters.
@@ -129,26 +132,25 @@ def run_ingest_batch(
     of the device table per batch id) and ``counters`` (ingest and storage
     counters). Rerunning with the same input and batch id leaves every table
     as it was, also after a run that was killed. Without ``batch_id`` the batch
-    is named after its messages. Returns the stored readings of this batch.
+    is named after its messages. ``devices_from`` is the device table that the
+    batch before has written; without it the landed history is the start.
+    Returns the stored readings of this batch.
     """
     out = IngestOutputs(out_root)
-    t = Tables(spark, tables_dir, params)
+    given = {"device_history": spark.read.parquet(devices_from)} if devices_from else {}
+    t = Tables(spark, tables_dir, params, **given)
     batch_id = batch_id or batch_name(t.messages)
     stored, unregistered, unauthorised = t.stored()
 
-    late_rejects = unregistered.select("msg_id", F.lit("unregistered").alias("reason")).unionByName(
-        unauthorised.select("msg_id", F.lit("unauthorised").alias("reason"))
-    )
-    later = S.one_per_message(t.messages.join(late_rejects, "msg_id").select(*MESSAGE_COLUMNS, "reason"))
-    all_rejects = rejects(t).unionByName(later)
-    write_facts(all_rejects.withColumn("day", ST.utc_date(F.col("received_at"))), out.rejects, batch_id, ("day",))
+    late = rejected_readings(t, unregistered, "unregistered").unionByName(rejected_readings(t, unauthorised, "unauthorised"))
+    write_rejects(t, rejects(t).unionByName(late), out.rejects, batch_id)
 
     t.devices().select(*DEVICE_COLUMNS).write.mode("overwrite").parquet(out.devices(batch_id))
 
     write_facts(stored, out.readings, batch_id)
     counters = store_counts_of(t).unionByName(_ingest_counters_long(t))
     counters.write.mode("overwrite").parquet(out.counters(batch_id))
-    return read_facts(spark, out.readings, batch_id).select(*STORED_READING_COLUMNS)
+    return read_facts(spark, out.readings, batch_id, stored.schema)
 
 
 def _ingest_counters_long(t: Tables) -> DataFrame:
@@ -174,7 +176,7 @@ def store_counts_of(t: Tables) -> DataFrame:
         (F.col("kind") == "reading") & F.col("reason").isin("missing_field", "invalid_value")
     ).select(F.lit("readings").alias("stage"), F.lit("rejected").alias("outcome"))
     accepted = t.reading_records().select("msg_id")
-    kept = t.kept().select("msg_id")
+    kept = t.versioned().select("msg_id")
     filtered = accepted.join(kept, "msg_id", "left_anti").select(
         F.lit("readings").alias("stage"), F.lit("filtered").alias("outcome")
     )

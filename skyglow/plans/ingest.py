@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from skyglow.operators import screening as S
 from skyglow.operators import stats as ST
-from skyglow.plans.common import DEFAULTS, JobParams, Tables
-from skyglow.schemas import READING_COLUMNS, REGISTRATION_COLUMNS
+from skyglow.plans.common import DEFAULTS, JobParams, Tables, batch_name
+from skyglow.schemas import MESSAGE_COLUMNS, READING_COLUMNS, REGISTRATION_COLUMNS
+from skyglow.session import new_work_dir
+from skyglow.sinks import read_facts, write_facts
 
 
 def message_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +80,30 @@ def rejects(t: Tables) -> DataFrame:
     )
 
 
-def reject_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every discarded selected message with its reason."""
-    return rejects(Tables(spark, tables_dir))
+def write_rejects(t: Tables, rejected: DataFrame, root: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Append discarded messages to the rejects table, partitioned by day, and
+    return this batch's rows; writing the batch again replaces them. Without
+    ``root`` the table is a working one, without ``batch_id`` the batch is named
+    after its messages."""
+    root, batch_id = root or new_work_dir(t.spark, "rejects"), batch_id or batch_name(t.messages)
+    rejected = rejected.withColumn("day", ST.utc_date(F.col("received_at")))
+    write_facts(rejected, root, batch_id, ("day",))
+    return read_facts(t.spark, root, batch_id, rejected.schema).drop("day")
+
+
+def rejected_readings(t: Tables, dropped: DataFrame, reason: str) -> DataFrame:
+    """The messages of readings that a later stage drops, as landed."""
+    found = t.messages.join(dropped.select("msg_id").distinct(), "msg_id", "left_semi")
+    return S.one_per_message(found.select(*MESSAGE_COLUMNS, F.lit(reason).alias("reason")))
+
+
+def reject_log(
+    spark: SparkSession, tables_dir: str, rejects_root: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Every discarded selected message with its reason, added to the rejects
+    table."""
+    t = Tables(spark, tables_dir)
+    return write_rejects(t, rejects(t), rejects_root, batch_id)
 
 
 def _listed(t: Tables) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_facts(df: DataFrame, root: str, batch_id: str | int, partition_by: tuple[str, ...] = ("date",)) -> None:
@@ -27,10 +28,16 @@ def write_facts(df: DataFrame, root: str, batch_id: str | int, partition_by: tup
     )
 
 
-def read_facts(spark: SparkSession, root: str, batch_id: str | int | None = None) -> DataFrame:
+def read_facts(
+    spark: SparkSession, root: str, batch_id: str | int | None = None, schema: T.StructType | None = None
+) -> DataFrame:
     """Read a fact table written by :func:`write_facts`, optionally one
-    batch only (the batch id column is dropped)."""
-    df = spark.read.parquet(root)
+    batch only (the batch id column is dropped). With the ``schema`` of the
+    rows, a table without any can be read too."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())]))
+    df = reader.parquet(root)
     if batch_id is not None:
         df = df.filter(F.col("batch_id") == F.lit(str(batch_id)))
     return df.drop("batch_id")

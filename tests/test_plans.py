@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import re
 
+from skyglow.operators.devices import resolve_latest
 from skyglow.plans import devices, ingest, thinning
+from skyglow.plans.common import Tables
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -29,5 +31,7 @@ def test_thinning_shuffles_readings_on_name_and_chunk(spark, small_dir):
 
 
 def test_device_resolution_broadcasts_the_device_table(spark, small_dir):
-    plan = _plan(devices.resolve_latest(spark, small_dir))
+    t = Tables(spark, small_dir)
+    plan = _plan(resolve_latest(t.kept(), t.devices())[0])
+    assert not PYTHON_NODES.search(plan)
     assert re.search(r"BroadcastHashJoin \[name#\d+\], \[name#\d+\], Inner", plan)

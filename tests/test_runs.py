@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skyglow.functions.topics import matches_any
 from skyglow.operators.alarms import mark_notified
-from skyglow.plans import devices
+from skyglow.plans import alarms, devices
+from skyglow.plans.common import Tables
 from skyglow.sinks import read_facts
 from skyglow.streaming.jobs import deduplicated
 
@@ -54,3 +55,30 @@ def test_a_stream_keeps_late_messages_once(spark, tmp_path):
     )
     query.awaitTermination()
     assert sorted(r.msg_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_readings_without_a_version_are_in_the_rejects_once(spark, small_dir, tmp_path):
+    root = str(tmp_path / "rejects")
+    resolved = {r.msg_id for r in devices.resolve_as_of(spark, small_dir, root).collect()}
+    rejected = read_facts(spark, root).collect()
+    kept = {r.msg_id for r in Tables(spark, small_dir).kept().select("msg_id").collect()}
+    assert rejected and {r.reason for r in rejected} == {"unregistered"}
+    assert sorted(r.msg_id for r in rejected) == sorted(kept - resolved)
+
+
+def test_an_alarm_pass_goes_on_from_the_one_before(spark, small_dir, tmp_path):
+    failed, _ = alarms.run_alarm_pass(spark, small_dir, str(tmp_path / "1"), delivered=False)
+    pending = failed.where("notified_at is null").count()
+    again, outbox = alarms.run_alarm_pass(spark, small_dir, str(tmp_path / "2"), ledger_from=str(tmp_path / "1" / "ledger"))
+    assert pending and again.count() == failed.count()
+    assert again.where("notified_at is null").count() == 0
+    assert outbox.first().body.count("\n") == pending
+
+
+def test_a_device_of_one_batch_is_known_in_the_next(spark, small_dir):
+    first = Tables(spark, small_dir)
+    seen = first.devices().join(first.history(), "name", "left_anti").select("name").distinct()
+    messages = first.messages.where("topic != 'NSKY/register'")
+    later = Tables(spark, small_dir, messages=messages, device_history=first.devices())
+    resolved, _ = later.resolved()
+    assert resolved.join(seen, "name", "left_semi").count()
