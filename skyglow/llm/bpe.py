@@ -33,7 +33,8 @@ from skyglow.llm.words import text_slices
 #: Python counts these as white space, Unicode and the vocabulary do not.
 _NO_SPACES = "\x1c\x1d\x1e\x1f"
 _SPACES = re.compile(rf"[^\S{_NO_SPACES}]+")
-_MOST_KNOWN = 1_000_000
+_MOST_KNOWN = 250_000
+_SLICE = 4 << 20
 
 #: Below U+0180 the normaliser only lower-cases, and these are the letters, the
 #: digits and the rest of the vocabulary's pattern; other text is left to the library.
@@ -178,12 +179,13 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > _MOST_KNOWN:
-            self._known.clear()
-            self._known[""] = b""
         split = [_SPACES.split(t) if any(c in t for c in _NO_SPACES) else t.split() for t in texts]
+        used = set().union(*split)
+        if len(self._known) > _MOST_KNOWN:
+            # Frequent stretches are in use now and stay; the rest is forgotten.
+            self._known = {chunk: self._known[chunk] for chunk in used if chunk in self._known} | {"": b""}
         known = self._known
-        new = set().union(*split).difference(known)
+        new = used.difference(known)
         special = {chunk for chunk in new if "<" in chunk and self._special_split and self._special_split.search(chunk)}
         if plain := list(new - special):
             self._learn(plain)
@@ -205,7 +207,7 @@ def _encode(vocabulary_json: str, decoded: bool) -> Callable[[Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary_json)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 ids = codec.encode([text or "" for text in part.column("text").to_pylist()])
                 columns = [part.column("doc_id"), pa.array(ids, pa.binary())]
                 if decoded:
