@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.llm.tables import read_table
@@ -96,25 +96,23 @@ def _shard_quotas(block: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return plan
 
 
-def _take(seed: int) -> Callable[[pa.Table], pa.Table]:
-    def take(docs: pa.Table) -> pa.Table:
-        docs = docs.sort_by([("place", "ascending"), ("size", "ascending")])
-        size = docs["size"].to_numpy()
-        blocks, quota, shard = (docs[name][0].as_py() for name in ("blocks", "quota", "shard"))
-        ends = np.cumsum(size)
-        starts, total = ends - size, int(ends[-1])
-        copies, extra = divmod(quota, blocks)
-        first = int(np.random.default_rng([seed, shard, blocks]).integers(blocks - extra + 1))
-        low, high = first * total // blocks, (first + extra) * total // blocks
-        cut_from = np.clip(low - starts, 0, size)
-        cut_to = np.maximum(np.clip(high - starts, 0, size), cut_from)
-        more = {"taken": copies * size + cut_to - cut_from, "copies": np.full(len(size), copies), "cut_from": cut_from, "cut_to": cut_to}
-        kept = docs.select(["doc", "size", "source_size", "target"])
-        for name, values in more.items():
-            kept = kept.append_column(name, pa.array(values, pa.int64()))
-        return kept
-
-    return take
+def _take(docs: pa.Table) -> pa.Table:
+    """What a shard's quota takes from each of its documents."""
+    docs = docs.sort_by([("place", "ascending"), ("size", "ascending")])
+    size = docs["size"].to_numpy()
+    blocks, quota, shard, seed = (docs[name][0].as_py() for name in ("blocks", "quota", "shard", "seed"))
+    ends = np.cumsum(size)
+    starts, total = ends - size, int(ends[-1])
+    copies, extra = divmod(quota, blocks)
+    first = int(np.random.default_rng([seed, shard, blocks]).integers(blocks - extra + 1))
+    low, high = first * total // blocks, (first + extra) * total // blocks
+    cut_from = np.clip(low - starts, 0, size)
+    cut_to = np.maximum(np.clip(high - starts, 0, size), cut_from)
+    more = {"taken": copies * size + cut_to - cut_from, "copies": np.full(len(size), copies), "cut_from": cut_from, "cut_to": cut_to}
+    kept = docs.select(["doc", "size", "source_size", "target"])
+    for name, values in more.items():
+        kept = kept.append_column(name, pa.array(values, pa.int64()))
+    return kept
 
 
 def with_size(docs: DataFrame) -> DataFrame:
@@ -122,15 +120,11 @@ def with_size(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = 8, shard: int = 1 << 21, seed: int = 17) -> DataFrame:
-    """What the mix takes from every document.
+def shards(
+    docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = 8, shard: int = 1 << 21, seed: int = 17
+) -> GroupedData:
+    """The documents in shards, each with the blocks it holds and its quota.
 
-    ``docs`` has ``doc`` (any struct with a ``doc_id``), ``source`` and
-    ``size``. Sources by code point, null last, take ``weights`` in turn. The
-    result has ``doc``, ``size``, ``source_size``, the source's ``target``, and
-    ``taken`` words: ``copies`` of the whole document and once more its words
-    ``cut_from`` to ``cut_to``. A document is taken three times at most, and
-    repeated rows each count on their own. An empty table gives an empty mix.
     ``shard`` bounds the words, and the documents, that one task handles.
     """
     key = F.when(F.col("source").isNotNull(), F.concat(F.lit("="), "source")).otherwise(F.lit(""))
@@ -148,45 +142,61 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = 8,
         .groupBy("source_key")
         .applyInPandas(_shard_quotas(block), "source_key string, shard long, source_size long, target double, blocks long, quota long")
     )
-    kind = docs.schema["doc"].dataType.simpleString()
     return (
         placed.select("doc", "size", "place", "source_key", "shard")
         .join(quotas, ["source_key", "shard"])
+        .withColumn("seed", F.lit(seed))
         .groupBy("source_key", "shard")
-        .applyInArrow(
-            _take(seed),
-            f"doc {kind}, size long, source_size long, target double, taken long, copies long, cut_from long, cut_to long",
-        )
     )
 
 
-def _passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    word = re.compile(WORD)
-    for batch in batches:
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """What the mix takes from every document.
+
+    ``docs`` has ``doc`` (any struct with a ``doc_id``), ``source`` and
+    ``size``. Sources by code point, null last, take ``weights`` in turn. The
+    result has ``doc``, ``size``, ``source_size``, the source's ``target``, and
+    ``taken`` words: ``copies`` of the whole document and once more its words
+    ``cut_from`` to ``cut_to``. A document is taken three times at most, and
+    repeated rows each count on their own. An empty table gives an empty mix.
+    ``options`` are those of ``shards``.
+    """
+    kind = docs.schema["doc"].dataType.simpleString()
+    return shards(docs, **options).applyInArrow(
+        _take, f"doc {kind}, size long, source_size long, target double, taken long, copies long, cut_from long, cut_to long"
+    )
+
+
+def _taken_texts(shard: pa.Table) -> pa.Table:
+    """The documents of a shard as often, and as long, as its quota takes them."""
+    word, tables = re.compile(WORD), []
+    for batch in _take(shard).to_batches():
+        docs = batch.column("doc")
         rows, texts = [], []
-        text = batch.column("doc").field("text")
         counts = [batch.column(name).to_pylist() for name in ("size", "copies", "cut_from", "cut_to")]
         for i, (size, copies, low, high) in enumerate(zip(*counts)):
-            whole = text[i].as_py()
+            if not copies and low == high:
+                continue
+            whole = docs.field("text")[i].as_py()
             taken = [whole] * (copies + (high - low == size > 0))
             if 0 < high - low < size:
                 spans = [m.span() for m in word.finditer(whole)]
                 taken.append(whole[spans[low][0] : spans[high - 1][1]])
             rows += [i] * len(taken)
             texts += taken
-        docs = batch.column("doc").take(pa.array(rows, pa.int64()))
-        names = [field.name for field in docs.type]
-        columns = [pa.array(texts, pa.string()) if name == "text" else docs.field(name) for name in names]
-        yield pa.record_batch(columns, names)
+        at = pa.array(rows, pa.int64())
+        columns = {f.name: pa.array(texts, f.type) if f.name == "text" else docs.field(f.name).take(at) for f in docs.type}
+        tables.append(pa.table(columns))
+    return pa.concat_tables(tables)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a document comes as often
     as the mix takes it, cut to the words taken where a run of blocks ends.
-    ``options`` are those of ``mix``."""
+    ``options`` are those of ``shards``."""
     rows = with_size(docs.select(F.struct("*").alias("doc"), "source", "text")).drop("text")
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema)
-    return mix(rows, **options).mapInArrow(_passes, schema)
+    return shards(rows, **options).applyInArrow(_taken_texts, schema)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
