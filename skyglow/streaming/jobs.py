@@ -31,10 +31,12 @@ from skyglow.streaming.records import ENVELOPE
 class StreamParams:
     """``resolve`` is 'as_of' (the same rows for any split into
     micro-batches) or 'latest' (the version current when a micro-batch runs,
-    as a live collector does)."""
+    as a live collector does). With ``daylight`` false every reading is released
+    on arrival: no thinning, no commands, none late."""
 
     screen: S.ScreenParams = field(default_factory=S.ScreenParams)
     depth: int = DEFAULT_DEPTH
+    daylight: bool = True
     watermark_delay: str = "10 minutes"
     max_files_per_trigger: int = 1
     resolve: str = "as_of"
@@ -123,6 +125,14 @@ def _sink_types() -> dict:
     return types
 
 
+def released_readings(readings: DataFrame, controls: DataFrame, settings: DataFrame, params: StreamParams) -> DataFrame:
+    """Readings that leave the filter stage, with their ``outcome``."""
+    if not params.daylight:
+        return readings.select(F.lit("kept").alias("outcome"), *READING_COLUMNS, "topic", "payload")
+    rows = readings.unionByName(DF.control_rows(controls))
+    return DF.filter_stream(DF.with_initial_settings(rows, settings), params.depth)
+
+
 def ingest_stream(
     spark: SparkSession, source_dir: str, tables_dir: str, params: StreamParams = DEFAULTS
 ) -> DataFrame:
@@ -133,8 +143,7 @@ def ingest_stream(
     env = deduplicated(read_envelopes(spark, source_dir, params), params)
     dec = screened(messages_of(env), name_lists, params)
     readings = DF.reading_rows(dec.filter(F.col("reason").isNull() & (F.col("kind") == "reading")))
-    controls = DF.control_rows(controls_of(env))
-    filtered = DF.filter_stream(DF.with_initial_settings(readings.unionByName(controls), settings), params.depth)
+    filtered = released_readings(readings, controls_of(env), settings, params)
     types = _sink_types()
     regs = dec.filter(F.col("reason").isNull() & (F.col("kind") == "register")).select(
         "msg_id", "name", "mac_address", "model", "firmware", F.lit(False).alias("authorised"),
@@ -317,8 +326,7 @@ def filter_chain_stream(
     env = deduplicated(read_envelopes(spark, source_dir, params), params)
     dec = screened(messages_of(env), name_lists, params)
     readings = DF.reading_rows(dec.filter(F.col("reason").isNull() & (F.col("kind") == "reading")))
-    rows = readings.unionByName(DF.control_rows(controls_of(env)))
-    out = DF.filter_stream(DF.with_initial_settings(rows, settings), params.depth)
+    out = released_readings(readings, controls_of(env), settings, params)
     return out.select("outcome", "msg_id", "name")
 
 

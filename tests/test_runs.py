@@ -13,7 +13,7 @@ from skyglow.operators.alarms import mark_notified
 from skyglow.plans import alarms, devices
 from skyglow.plans.common import Tables
 from skyglow.sinks import read_facts
-from skyglow.streaming.jobs import deduplicated
+from skyglow.streaming.jobs import ENVELOPE, StreamParams, deduplicated, start_filter_chain
 
 
 def test_a_topic_ends_where_its_pattern_ends(spark):
@@ -82,3 +82,15 @@ def test_a_device_of_one_batch_is_known_in_the_next(spark, small_dir):
     later = Tables(spark, small_dir, messages=messages, device_history=first.devices())
     resolved, _ = later.resolved()
     assert resolved.join(seen, "name", "left_semi").count()
+
+
+def test_a_stream_without_daylight_filter_releases_every_reading(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(os.path.join(small_dir, "messages.parquet"))
+    columns = [F.col(f.name) if f.name in messages.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ENVELOPE]
+    messages.select(columns).write.parquet(str(tmp_path / "in"))
+    query = start_filter_chain(spark, str(tmp_path / "in"), small_dir, str(tmp_path / "out"), StreamParams(daylight=False))
+    query.awaitTermination()
+    released = spark.read.parquet(str(tmp_path / "out" / "filtered")).collect()
+    expected = [r.msg_id for r in Tables(spark, small_dir).reading_records().select("msg_id").collect()]
+    assert expected and {r.outcome for r in released} == {"kept"}
+    assert sorted(r.msg_id for r in released) == sorted(expected)
