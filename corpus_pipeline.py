@@ -20,8 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents share."""
-    return _recounted(line_dedup.drop_shared_lines(docs).select("doc.*", "text"), docs)
+    """Drop the lines that ten or more documents share, but for the first of each."""
+    return _recounted(line_dedup.drop_shared_lines(docs, keep_first=True).select("doc.*", "text"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

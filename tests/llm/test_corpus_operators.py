@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyglow.llm import bpe, licenses, line_dedup, mixing, near_duplicates, quality, repeated_passages, toxicity
 
 SCHEMA = "doc_id long, text string, source string, keep string, size string"
@@ -109,6 +110,34 @@ def test_shared_lines_are_dropped_everywhere(docs, rows):
     assert dropped
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_first_of_each_shared_line_can_stay(spark, docs, rows, coalesce):
+    """Also where one line fills several partitions."""
+    key = lambda line: line.strip(" \t\n\v\f\r").encode().lower()
+    more = [(1000 + i, "everywhere\nEverywhere") for i in range(600)]
+    places = collections.defaultdict(list)
+    for i, text in rows + more:
+        for at, line in enumerate((text or "").split("\n")):
+            places[key(line)].append((i, at))
+    shared = [found for line, found in places.items() if line and len({i for i, _ in found}) >= 5]
+    all_docs = docs.select("doc_id", "text").union(spark.createDataFrame(more + more[:1], "doc_id long, text string"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        dropped = line_dedup.shared_lines(all_docs, min_docs=5, keep_first=True).distinct().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {tuple(row) for row in dropped} == {place for found in shared for place in found if place != min(found)}
+
+
+def test_pipeline_keeps_one_of_many_copies(spark):
+    text = "first line of the copies\nsecond line of the copies"
+    docs = spark.createDataFrame([(i, text) for i in range(12)], "doc_id long, text string")
+    left = by_id(corpus_pipeline.drop_common_lines(spark, docs, ""))
+    assert [left[i].text for i in range(12)] == [text] + [""] * 11
+
+
 def test_repeated_passages_are_removed(docs, rows):
     words = {i: (text or "").encode().split() for i, text in rows}
     seen = collections.Counter(tuple(w[j : j + 35]) for w in words.values() for j in range(len(w) - 34))
