@@ -7,7 +7,10 @@ into key ranges of equal size, and a query is compared with its own range and
 both neighbours. The lists of all curves are merged by the exact product.
 
 For the largest inner product, vectors get one more component that brings them
-all to the same length, which turns it into plain nearness.
+all to the same length, which turns it into plain nearness. Much longer vectors
+would leave little else than that component, so vectors are searched in bands,
+each with curves of its own, in which the longest is at most twice as long as
+the shortest. Those of bands with few vectors are all compared.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from skyglow.llm.tables import read_table
 from skyglow.llm.vector_tiles import matrix, merge_top, part_of, select_top, split_count, tile_search, usable_vectors
 
 _DIMENSIONS, _BITS = 12, 4
+_LEAST_RANGE = 128
+_LEAST_SAMPLE = 1000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -66,7 +71,7 @@ class Curves:
         self.cuts = [np.quantile(self.keys(points, c), at, method="nearest") for c in range(curves)]
 
     def lengthen(self, vectors: np.ndarray) -> np.ndarray:
-        """Candidates, all brought to the longest one's length."""
+        """Candidates of one band, all brought to its longest one's length."""
         missing = np.maximum(0, self.longest**2 - (vectors**2).sum(axis=1))
         return np.column_stack([vectors, np.sqrt(missing)])
 
@@ -84,14 +89,21 @@ class Curves:
         return np.column_stack([np.searchsorted(cuts, self.keys(points, c), side="right") for c, cuts in enumerate(self.cuts)])
 
 
-def _place(curves: Curves, queries: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _place(curves: list[Curves], queries: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the key range on each curve of the row's band."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            vectors = matrix(batch.column("vector"), len(batch))
-            ranges = curves.ranges_of(curves.stretch(vectors) if queries else curves.lengthen(vectors))
-            yield pa.record_batch([*batch.columns, pa.array(list(ranges.astype(np.int32)), pa.list_(pa.int32()))], ["vec_id", "vector", "ranges"])
+            vectors, bands = matrix(batch.column("vector"), len(batch)), batch.column("band").to_numpy()
+            ranges = [None] * len(batch)
+            for band in np.unique(bands):
+                rows, own = np.flatnonzero(bands == band), curves[band]
+                points = own.stretch(vectors[rows]) if queries else own.lengthen(vectors[rows])
+                for row, found in zip(rows, own.ranges_of(points).astype(np.int32)):
+                    ranges[row] = found
+            yield pa.record_batch([*batch.columns, pa.array(ranges, pa.list_(pa.int32()))], ["vec_id", "vector", "band", "ranges"])
 
     return run
 
@@ -111,44 +123,64 @@ def nearest(
     the inner product in doubles, ties to the smaller ``vec_id``.
 
     Queries are the rows where ``is_query`` holds, candidates all rows but the
-    query's own. The curves are fitted on at most ``most_sample`` vectors and
+    query's own. The curves are fitted on about ``most_sample`` vectors and
     hold all. ``ranges`` sets the share of them that a curve compares with a
     query, 3 / ``ranges``, so recall does not fall as the table grows; vectors
-    with more structure than noise allow more ranges and fewer curves. Tables
+    with more structure than noise allow more ranges and fewer curves. Bands
     with under 128 vectors a range get fewer ranges. Vectors that are null,
     zero, empty or hold null or non-finite components take no part.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    found = usable_vectors(vectors).withColumn("length", length).where("length > 0")
-    total, asked, longest = found.agg(F.count("*"), F.count(F.when(is_query, 1)), F.max("length")).first()
-    found = found.drop("length")
-    ranges = max(1, min(ranges, total // 128))
-    sample = found.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_sample).toArrow()
-    if not total or not asked:
+    # Bands meet halfway between powers of two, so that vectors of length 1 share one.
+    octave = F.floor(F.log2("length") + 0.5)
+    found = usable_vectors(vectors).withColumn("length", length).where("length > 0").withColumn("octave", octave)
+    sizes = found.groupBy("octave").agg(F.count("*").alias("total"), F.count(F.when(is_query, 1)).alias("asked"), F.max("length").alias("longest")).collect()
+    asked = sum(row.asked for row in sizes)
+    if not asked:
         return found.limit(0).selectExpr("vec_id as query_id", "0 as rank", "vec_id", "0D as score")
-    fitted = Curves(matrix(sample["vector"], len(sample)), longest, curves, ranges, seed)
-    tiles, blocks = split_count(total // ranges), split_count(asked // ranges)
-
-    placed = "vec_id long, vector array<double>, ranges array<int>"
+    few = [row for row in sizes if row.total < 2 * _LEAST_RANGE]
+    bands = [[row] for row in sizes if row.total >= 2 * _LEAST_RANGE] + ([few] if few else [])
+    band_of = F.create_map(*(F.lit(x) for band, rows in enumerate(bands) for row in rows for x in (row.octave, band)))
+    found = found.select("vec_id", "vector", band_of[F.col("octave")].alias("band"))
+
+    totals = [sum(row.total for row in rows) for rows in bands]
+    cuts = [1 if rows is few else max(1, min(ranges, total // _LEAST_RANGE)) for rows, total in zip(bands, totals)]
+    turns = [1 if cut == 1 else curves for cut in cuts]
+    tiles = [split_count(total // cut) for total, cut in zip(totals, cuts)]
+    blocks = [split_count(asked // cut) for cut in cuts]
+    first = np.cumsum([0] + [turn * cut * tile for turn, cut, tile in zip(turns, cuts, tiles)]).tolist()
+    of_band = lambda values: F.element_at(F.array(*(F.lit(x).cast("long") for x in values)), F.col("band") + 1)
+
+    share = max(most_sample // len(bands), _LEAST_SAMPLE)
+    drawn = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(1 << 52)) * of_band(totals).cast("double") <= float(share << 52)
+    sample = found.where(drawn).orderBy("vec_id", "vector").toArrow()
+    points, sampled = matrix(sample["vector"], len(sample)), sample["band"].to_numpy()
+    fitted = [
+        Curves(points[sampled == band], max(row.longest for row in rows), turns[band], cuts[band], seed) for band, rows in enumerate(bands)
+    ]
+
+    placed = "vec_id long, vector array<double>, band int, ranges array<int>"
     on_curves = F.posexplode("ranges").alias("curve", "range")
+    part = lambda tile: of_band(first[:-1]) + (F.col("curve") * of_band(cuts) + F.col("range")) * of_band(tiles) + tile
+    up_to = lambda last: F.sequence(F.lit(0).cast("long"), last - 1)
     candidates = (
         found.mapInArrow(_place(fitted, queries=False), placed)
-        .select("vec_id", "vector", on_curves)
-        .withColumn("part", ((F.col("curve") * ranges + F.col("range")) * tiles + part_of("vec_id", tiles)).cast("long"))
-        .select("vec_id", "vector", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+        .select("vec_id", "vector", "band", on_curves)
+        .select("vec_id", "vector", part(part_of("vec_id", of_band(tiles))).alias("part"), F.explode(up_to(of_band(blocks))).alias("block"))
     )
-    near = F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1)))
+    near = F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, (of_band(cuts) - 1).cast("int")))
     queries = (
         found.where(is_query)
+        .select("vec_id", "vector", F.explode(F.array(*(F.lit(band) for band in range(len(bands))))).alias("band"))
         .mapInArrow(_place(fitted, queries=True), placed)
-        .select("vec_id", "vector", on_curves)
-        .select("vec_id", "vector", "curve", F.explode(near).alias("range"))
-        .select("vec_id", "vector", "curve", "range", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile"))
+        .select("vec_id", "vector", "band", on_curves)
+        .select("vec_id", "vector", "band", "curve", F.explode(near).alias("range"))
+        .select("*", F.explode(up_to(of_band(tiles))).alias("tile"))
         .select(
             F.col("vec_id").alias("query_id"),
             F.col("vector").alias("query"),
-            ((F.col("curve") * ranges + F.col("range")) * tiles + F.col("tile")).cast("long").alias("query_part"),
-            part_of("vec_id", blocks).alias("query_block"),
+            part(F.col("tile")).alias("query_part"),
+            part_of("vec_id", of_band(blocks)).alias("query_block"),
         )
     )
     lists = (
@@ -156,7 +188,7 @@ def nearest(
         .cogroup(candidates.groupBy("part", "block"))
         .applyInArrow(tile_search(_products, k, pa.float64()), "query_id long, part long, found array<struct<below: double, vec_id: long>>")
     )
-    return merge_top(lists, k, curves * ranges * tiles)
+    return merge_top(lists, k, first[-1])
 
 
 def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

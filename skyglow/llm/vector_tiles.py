@@ -38,7 +38,7 @@ def split_count(rows: int) -> int:
     return max(1, -(-rows // TILE))
 
 
-def part_of(column: str, parts: int) -> Column:
+def part_of(column: str, parts: int | Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(parts))
 
 

@@ -57,6 +57,17 @@ def test_approximate_search_finds_most_neighbours(vectors, table):
     assert hits / (20 * found.query_id.nunique()) >= 0.9
 
 
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(5)
+    table = rng.normal(size=(8000, 64))
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    table[7] *= 10
+    vectors = spark.createDataFrame(list(enumerate(table.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_neighbours.nearest(vectors, F.col("vec_id") % 40 == 0).toPandas()
+    hits = [len({i for i, _ in best(table @ table[query], query, 20)} & set(rows.vec_id)) for query, rows in found.groupby("query_id")]
+    assert len(hits) == 200 and np.mean(hits) / 20 >= 0.93
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array(list(np.ndindex(8, 8, 8)))
     walk = cells[np.argsort(nearest_neighbours.hilbert_keys(cells, 3))]
