@@ -73,7 +73,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     Words are runs of letters and digits (and anything beyond ASCII), A-Z
     lower-cased. Names (``whole``) must stand in full; of a notice, 60 % of the
     word pairs must be found in order, on diagonals that differ by three words at
-    most. ``start`` is the first word, counted from 0.
+    most. ``start`` is the first word, counted from 0. Repeated rows count once.
     """
     templates = F.broadcast(_templates(docs.sparkSession))  # a few hundred rows
     runs = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_pairs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, pairs array<long>")
@@ -81,7 +81,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     found = ["doc_id", "template", "label", "whole", "length"]
     place, at = F.col("place"), F.col("at")
     diagonals = matches.groupBy(*found, (place - at).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("start"), F.max("place").alias("end")
+        F.count_distinct("place").alias("votes"), F.min("place").alias("start"), F.max("place").alias("end")
     )
     # A lone vote for a notice is a pair of common words.
     diagonals = diagonals.where(F.when(F.col("whole"), F.col("votes") == F.col("length")).otherwise(F.col("votes") > 1))

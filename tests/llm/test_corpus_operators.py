@@ -182,6 +182,12 @@ def test_licences_named_and_quoted(spark):
     assert all((found[i].labels, found[i].score, found[i].first_word) == ("", 0.0, None) for i in (2, 3, 4, 5))
 
 
+def test_licences_of_a_repeated_row(spark):
+    docs = spark.createDataFrame([(1, "the mit license")] * 2 + [(2, "cc by")], "doc_id long, text string")
+    found = sorted((row.doc_id, row.n_base, row.base_labels, row.score) for row in licenses.license_report(docs).collect())
+    assert found == [(1, 1, "mit", 1.0)] * 2 + [(2, 1, "cc-by", 1.0)]
+
+
 def test_toxicity_and_quality_on_held_out_documents(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
