@@ -16,13 +16,14 @@ _FAN_IN = 16
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` (doubles) of the rows whose ``embedding`` is
     not null or empty and holds only finite numbers. All must have one length;
-    those shorter than the longest are left out."""
+    those shorter than the longest are left out. Repeated rows come once, as
+    they would take the places of other neighbours."""
     infinite = F.lit(float("inf"))
     sound = lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < infinite), F.lit(False))
     kept = vectors.where("vec_id is not null and size(embedding) > 0").where(F.forall("embedding", sound))
     kept = kept.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     length = kept.agg(F.max(F.size("vector"))).first()[0] or 0
-    return kept.where(F.size("vector") == length)
+    return kept.where(F.size("vector") == length).distinct()
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:

@@ -68,6 +68,16 @@ def test_one_very_long_vector_hides_no_neighbours(spark):
     assert len(hits) == 200 and np.mean(hits) / 20 >= 0.93
 
 
+def test_repeated_rows_take_no_places(spark, table):
+    rows = list(enumerate(table[:200].tolist()))
+    vectors = spark.createDataFrame(rows + rows[:1] * 2 + rows[1:100] * 3, "vec_id long, embedding array<double>")
+    whole = np.floor(1024 * table[:200]).astype(np.int64)
+    exact = exact_search.exact_top_k(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in exact] == best(whole @ whole[0], 0, 10)
+    near = nearest_neighbours.nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [row.vec_id for row in near] == [i for i, _ in best(table[:200] @ table[0], 0, 20)]
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array(list(np.ndindex(8, 8, 8)))
     walk = cells[np.argsort(nearest_neighbours.hilbert_keys(cells, 3))]
