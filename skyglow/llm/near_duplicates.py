@@ -1,4 +1,8 @@
-"""Exact Jaccard join of word n-gram sets by PartEnum signatures.
+"""Jaccard join of word n-gram sets by PartEnum signatures.
+
+The join is exact for sets of up to 361 elements at 80 % (875 at 90 %). Larger
+ones are matched with a probability: a link at the threshold is missed about
+once in 10**10 (see ``signatures``).
 
 A set's size puts it in a band; sets similar enough lie in the same or in
 neighbouring bands, and in a band they differ in at most ``k`` elements. The
