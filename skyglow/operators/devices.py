@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyglow.schemas import DEVICE_COLUMNS, DEVICE_COMPARED
@@ -115,22 +115,19 @@ def with_latest_version(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def with_version_as_of(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Every reading with the ``version`` valid when it arrived:
-    valid_from <= msg_id < valid_to (null valid_to is open). ``known`` is null
-    where there was none, also before a device's first version. Versions of a
-    name never overlap, so at most one matches."""
-    v = devices.select(
-        F.col("name").alias("_dname"),
-        F.col("version"),
-        F.lit(True).alias("known"),
-        F.col("valid_from").alias("_from"),
-        F.col("valid_to").alias("_to"),
-    )
-    cond = (
-        (F.col("name") == F.col("_dname"))
-        & (F.col("_from") <= F.col("msg_id"))
-        & (F.col("_to").isNull() | (F.col("msg_id") < F.col("_to")))
-    )
-    return readings.join(v, cond, "left").drop("_dname", "_from", "_to")
+    valid_from <= msg_id < valid_to (null valid_to is open), the highest if
+    several match. ``known`` is null where there was none, also before a device's
+    first version. A device's versions come as one list, so a reading is joined
+    once however many there are."""
+    version = F.struct("version", "valid_from", "valid_to")
+    lists = devices.groupBy("name").agg(F.collect_list(version).alias("_versions"))
+
+    def valid(v: Column) -> Column:
+        return (v["valid_from"] <= F.col("msg_id")) & (v["valid_to"].isNull() | (F.col("msg_id") < v["valid_to"]))
+
+    found = F.array_max(F.filter("_versions", valid))["version"]
+    joined = readings.join(lists, "name", "left").withColumn("version", found)
+    return joined.withColumn("known", F.when(F.col("version").isNotNull(), True)).drop("_versions")
 
 
 def split_known(versioned: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyglow.operators import devices as D
 from skyglow.operators import records as R
+from skyglow.operators import resumed as RS
 from skyglow.operators import screening as S
 from skyglow.operators import thinning as TH
 from skyglow.operators.stats import utc_date
@@ -21,7 +22,8 @@ from skyglow.sources import read_tables
 @dataclass(frozen=True)
 class JobParams:
     """Parameters of the ingest and thinning stages (defaults of the
-    collector). ``resolve`` is 'latest' or 'as_of'."""
+    collector). ``resolve`` is 'latest' or 'as_of'. With ``commands`` the
+    operator commands in ``controls`` take effect where they stand in the log."""
 
     screen: S.ScreenParams = field(default_factory=S.ScreenParams)
     daylight: bool = True
@@ -29,6 +31,7 @@ class JobParams:
     chunk_rows: int = TH.DEFAULT_CHUNK_ROWS
     resolve: str = "latest"
     auth_filter: bool = False
+    commands: bool = False
 
 
 DEFAULTS = JobParams()
@@ -111,7 +114,11 @@ class Tables:
         p = self.params
         if not p.daylight:
             return self.reading_records()
-        return TH.daylight_keep(self.thinned())
+        return RS.thin(self.reading_records(), self.settings_steps(), p.depth, p.chunk_rows)
+
+    def settings_steps(self) -> DataFrame:
+        """Each device's filter settings in the order in which they took effect."""
+        return RS.settings_steps(self.filter_settings, self.controls if self.params.commands else None)
 
     # Devices ---------------------------------------------------------------
 

@@ -31,7 +31,7 @@ def device_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _resolve(t: Tables, rejects_root: str | None) -> DataFrame:
     """Resolved readings; the others go to the rejects as 'unregistered'."""
     resolved, unregistered = t.resolved()
-    write_rejects(t, rejected_readings(t, unregistered, "unregistered"), rejects_root)
+    write_rejects(t, rejected_readings(t, unregistered, "unregistered"), f"resolve-{t.params.resolve}", rejects_root)
     return resolved.select("msg_id", "name", "version")
 
 
@@ -55,7 +55,7 @@ def authorised_only(
     t = Tables(spark, tables_dir)
     resolved, _ = t.resolved()
     kept, unauthorised = D.authorised_only(resolved, t.authorisations, auth_filter)
-    write_rejects(t, rejected_readings(t, unauthorised, "unauthorised"), rejects_root)
+    write_rejects(t, rejected_readings(t, unauthorised, "unauthorised"), "authorise", rejects_root)
     return kept.select("msg_id", "name", "version")
 
 
@@ -143,7 +143,7 @@ def run_ingest_batch(
     stored, unregistered, unauthorised = t.stored()
 
     late = rejected_readings(t, unregistered, "unregistered").unionByName(rejected_readings(t, unauthorised, "unauthorised"))
-    write_rejects(t, rejects(t).unionByName(late), out.rejects, batch_id)
+    write_rejects(t, rejects(t).unionByName(late), "ingest", out.rejects, batch_id)
 
     t.devices().select(*DEVICE_COLUMNS).write.mode("overwrite").parquet(out.devices(batch_id))
 

@@ -80,12 +80,14 @@ def rejects(t: Tables) -> DataFrame:
     )
 
 
-def write_rejects(t: Tables, rejected: DataFrame, root: str | None = None, batch_id: str | None = None) -> DataFrame:
-    """Append discarded messages to the rejects table, partitioned by day, and
-    return this batch's rows; writing the batch again replaces them. Without
-    ``root`` the table is a working one, without ``batch_id`` the batch is named
-    after its messages."""
-    root, batch_id = root or new_work_dir(t.spark, "rejects"), batch_id or batch_name(t.messages)
+def write_rejects(
+    t: Tables, rejected: DataFrame, stage: str, root: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Append messages that one ``stage`` has discarded to the rejects table,
+    partitioned by day, and return these rows. Stages share the table: each
+    replaces only what it wrote for this batch before. Without ``root`` the table
+    is a working one, without ``batch_id`` the batch is named after its messages."""
+    root, batch_id = root or new_work_dir(t.spark, "rejects"), f"{batch_id or batch_name(t.messages)}.{stage}"
     rejected = rejected.withColumn("day", ST.utc_date(F.col("received_at")))
     write_facts(rejected, root, batch_id, ("day",))
     return read_facts(t.spark, root, batch_id, rejected.schema).drop("day")
@@ -103,7 +105,7 @@ def reject_log(
     """Every discarded selected message with its reason, added to the rejects
     table."""
     t = Tables(spark, tables_dir)
-    return write_rejects(t, rejects(t), rejects_root, batch_id)
+    return write_rejects(t, rejects(t), "screening", rejects_root, batch_id)
 
 
 def _listed(t: Tables) -> DataFrame:

@@ -31,7 +31,10 @@ def test_a_time_without_zone_is_utc(spark):
 def test_two_inputs_both_stay_and_a_rerun_adds_nothing(spark, small_dir, tmp_path):
     halves = [str(tmp_path / name) for name in ("first", "second")]
     for i, folder in enumerate(halves):
-        shutil.copytree(small_dir, folder, ignore=shutil.ignore_patterns("messages.parquet"))
+        os.mkdir(folder)  # not copied whole: the tables may be read-only, their copies' folder may not
+        for name in os.listdir(small_dir):
+            if name != "messages.parquet":
+                shutil.copyfile(os.path.join(small_dir, name), os.path.join(folder, name))
         messages = spark.read.parquet(os.path.join(small_dir, "messages.parquet"))
         messages.where(F.pmod(F.xxhash64("msg_id"), F.lit(2)) == i).write.parquet(os.path.join(folder, "messages.parquet"))
     root = str(tmp_path / "out")
