@@ -120,22 +120,26 @@ def _slug(path: str) -> str:
     return path.replace(".", "_")
 
 
-def _typed(x: Column, t: Column, kind: str) -> Column:
-    text = F.try_variant_get(x, "$", "string")
+def _typed(path: str, kind: str) -> str:
+    """SQL for a field's value in its type. Expressions of the many fields are
+    text, since building each of them call by call takes seconds a plan."""
+    x, t = f"_x_{_slug(path)}", f"_t_{_slug(path)}"
+    text = f"try_variant_get({x}, '$', 'string')"
     if kind == "int":
-        return F.when(t == "BIGINT", F.try_variant_get(x, "$", "bigint")).when(
-            (t == "STRING") & text.rlike(INTEGER_TEXT), F.trim(text).try_cast("bigint")
+        return (
+            f"CASE WHEN {t} = 'BIGINT' THEN try_variant_get({x}, '$', 'bigint') "
+            f"WHEN {t} = 'STRING' AND {text} RLIKE r'{INTEGER_TEXT}' THEN try_cast(trim({text}) AS BIGINT) END"
         )
     if kind == "num":
-        number = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        return F.when(number, F.try_variant_get(x, "$", "double")).when(
-            (t == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double")
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR startswith({t}, 'DECIMAL') THEN try_variant_get({x}, '$', 'double') "
+            f"WHEN {t} = 'STRING' AND {text} RLIKE r'{DECIMAL_TEXT}' THEN try_cast(trim({text}) AS DOUBLE) END"
         )
     if kind == "str":
-        return F.when(t == "STRING", text)
+        return f"CASE WHEN {t} = 'STRING' THEN {text} END"
     if kind == "ts":
-        return F.when((t == "STRING") & text.rlike(ISO_DATETIME_TEXT), text.try_cast("timestamp"))
-    return F.when(t.startswith("OBJECT"), F.lit(True))
+        return f"CASE WHEN {t} = 'STRING' AND {text} RLIKE r'{ISO_DATETIME_TEXT}' THEN try_cast({text} AS TIMESTAMP) END"
+    return f"CASE WHEN startswith({t}, 'OBJECT') THEN true END"
 
 
 # Which (kind, model) reads each path; a message only extracts its own.
@@ -155,38 +159,30 @@ USED_BY = {
 }
 
 
-def _used(path: str, kind: Column, model: Column) -> Column:
-    cond = F.lit(False)
-    for (k, m), paths in USED_BY.items():
-        if path in paths:
-            cond = cond | ((kind == k) & (model == m))
-    return cond
+def _used(path: str) -> str:
+    """SQL: whether a message of its kind and model reads the path."""
+    return " OR ".join(f"(kind = '{k}' AND model = '{m}')" for (k, m), paths in USED_BY.items() if path in paths)
 
 
-def with_fields(df: DataFrame, v: str = "v", kind: str = "kind", model: str = "model") -> DataFrame:
-    """Materialise the payload fields a message's kind and model use, once,
-    in three projections: the variant value, its type name, then
+def with_fields(df: DataFrame) -> DataFrame:
+    """Materialise the payload fields a message's ``kind`` and ``model`` use, once,
+    from its variant ``v`` in three projections: the variant value, its type name, then
     ``_p_<path>`` (key present), ``_n_<path>`` (present and not JSON null)
     and ``_val_<path>`` (the value in its type, null when it has another
     type). Fields a message does not use stay null and cost nothing. Rules
     and record builders read these columns, which keeps generated code small
     and work single."""
-    paths = list(FIELD_TYPES)
-    k, m = F.col(kind), F.col(model)
-    df = df.select(
-        "*", *[F.when(_used(p, k, m), field(F.col(v), f"$.{p}")).alias(f"_x_{_slug(p)}") for p in paths]
-    )
-    df = df.select("*", *[vtype(F.col(f"_x_{_slug(p)}")).alias(f"_t_{_slug(p)}") for p in paths])
+    slugs = {p: _slug(p) for p in FIELD_TYPES}
+    df = df.selectExpr("*", *[f"CASE WHEN {_used(p)} THEN try_variant_get(v, '$.{p}', 'variant') END AS _x_{s}" for p, s in slugs.items()])
+    df = df.selectExpr("*", *[f"schema_of_variant(_x_{s}) AS _t_{s}" for s in slugs.values()])
     out = []
-    for p, kind_name in FIELD_TYPES.items():
-        x, t = F.col(f"_x_{_slug(p)}"), F.col(f"_t_{_slug(p)}")
+    for p, s in slugs.items():
         out += [
-            x.isNotNull().alias(f"_p_{_slug(p)}"),
-            (x.isNotNull() & (t != "VOID")).alias(f"_n_{_slug(p)}"),
-            _typed(x, t, kind_name).alias(f"_val_{_slug(p)}"),
+            f"_x_{s} IS NOT NULL AS _p_{s}",
+            f"(_x_{s} IS NOT NULL AND _t_{s} != 'VOID') AS _n_{s}",
+            f"{_typed(p, FIELD_TYPES[p])} AS _val_{s}",
         ]
-    drop = [f"_{c}_{_slug(p)}" for p in paths for c in ("x", "t")]
-    return df.select("*", *out).drop(*drop)
+    return df.selectExpr("*", *out).drop(*[f"_{c}_{s}" for s in slugs.values() for c in ("x", "t")])
 
 
 def drop_fields(df: DataFrame) -> DataFrame:
@@ -197,32 +193,17 @@ class Field:
     """A materialised payload field (see :func:`with_fields`)."""
 
     def __init__(self, path: str):
-        self.kind = FIELD_TYPES[path]
-        self.present = F.col(f"_p_{_slug(path)}")
-        self.nonnull = F.col(f"_n_{_slug(path)}")
-        self.value = F.col(f"_val_{_slug(path)}")
-
-    def has_key(self) -> Column:
-        return self.present
+        self.slug = _slug(path)
 
     def has_value(self) -> Column:
         """Key present with a non-null value."""
-        return self.nonnull
+        return F.col(f"_n_{self.slug}")
 
     def is_object(self) -> Column:
-        return self.value.isNotNull()
-
-    def type_ok(self) -> Column:
-        return self.value.isNotNull()
-
-    def number_value(self) -> Column:
-        return self.value
-
-    def int_value(self) -> Column:
-        return self.value
+        return self.value().isNotNull()
 
-    def string_value(self) -> Column:
-        return self.value
+    def value(self) -> Column:
+        """The value in the field's type, null when it has another one."""
+        return F.col(f"_val_{self.slug}")
 
-    def timestamp_value(self) -> Column:
-        return self.value
+    number_value = int_value = string_value = timestamp_value = value

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from skyglow.functions import payload as P
 from skyglow.operators.screening import DEFAULT_FILTER1
-from skyglow.schemas import READING_COLUMNS, REGISTRATION_COLUMNS
 
 
 def _null(type_name: str) -> Column:
@@ -24,16 +23,6 @@ def _f(path: str) -> P.Field:
     return P.Field(path)
 
 
-def timestamp_source(df: DataFrame) -> DataFrame:
-    """``tstamp``/``tstamp_src``: the payload's own ISO time (PUBLISHER) when
-    it sends one, else the arrival time (SUBSCRIBER). Never null for accepted
-    messages."""
-    sent = _f("tstamp").has_value()
-    return df.withColumn(
-        "tstamp", F.when(sent, _f("tstamp").timestamp_value()).otherwise(F.col("received_at"))
-    ).withColumn("tstamp_src", F.when(sent, "PUBLISHER").otherwise("SUBSCRIBER"))
-
-
 def firmware_label() -> Column:
     """'F (D)' when the date D is a non-empty string, F alone otherwise, null
     without a firmware string. Text is kept exactly as sent."""
@@ -44,86 +33,6 @@ def firmware_label() -> Column:
     ).otherwise(F.concat(fw, F.lit(" ("), date, F.lit(")")))
 
 
-def reading_records(df: DataFrame) -> DataFrame:
-    """Typed readings from classified rows of kind 'reading' (both models)."""
-    four = F.col("model") == "4C"
-    chan = {}
-    for i in range(1, 5):
-        for k in ("freq", "mag"):
-            nested = _f(f"F{i}.{k}").number_value()
-            flat = _f(k).number_value() if i == 1 else _null("double")
-            chan[f"{k}{i}"] = F.when(four, nested).otherwise(flat)
-    df = timestamp_source(df)
-    return df.select(
-        "msg_id",
-        "name",
-        "model",
-        "received_at",
-        "tstamp",
-        "tstamp_src",
-        _f("seq").int_value().alias("sequence_number"),
-        _f("tamb").number_value().alias("box_temperature"),
-        _f("tsky").number_value().alias("sky_temperature"),
-        _f("wdBm").int_value().alias("signal_strength"),
-        _f("hash").string_value().alias("hash"),
-        *[chan[c].alias(c) for c in READING_COLUMNS[11:]],
-    )
-
-
-def registration_records(df: DataFrame) -> DataFrame:
-    """Typed registrations from classified rows of kind 'register'."""
-    four = F.col("model") == "4C"
-    cols = {}
-    for i in range(1, 5):
-        cols[f"zp{i}"] = F.when(four, _f(f"F{i}.calib").number_value()).otherwise(
-            _f("calib").number_value() if i == 1 else _null("double")
-        )
-        cols[f"filter{i}"] = F.when(four, _f(f"F{i}.band").string_value()).otherwise(
-            F.coalesce(_f("filter1").string_value(), F.lit(DEFAULT_FILTER1)) if i == 1 else _null("string")
-        )
-        cols[f"offset{i}"] = F.when(
-            four, F.coalesce(_f(f"F{i}.offsethz").number_value(), F.lit(0.0))
-        ).otherwise(F.coalesce(_f("offsethz").number_value(), F.lit(0.0)) if i == 1 else _null("double"))
-    df = timestamp_source(df)
-    return df.select(
-        "msg_id",
-        "name",
-        _f("mac").string_value().alias("mac_address"),
-        "model",
-        firmware_label().alias("firmware"),
-        F.lit(False).alias("authorised"),
-        F.lit("AUTO").alias("registered"),
-        "tstamp",
-        "tstamp_src",
-        *[cols[c].alias(c) for c in REGISTRATION_COLUMNS[9:]],
-    )
-
-
-def flatten_channels(df: DataFrame) -> DataFrame:
-    """Per-channel columns of four-channel messages, from F1..F4 only.
-
-    Readings fill freqi/magi, registrations zpi/filteri/offseti (offset 0.0
-    when absent or null); other columns are null. Values that are not numbers
-    (or, for band, not strings) are null.
-    """
-    reading = F.col("kind") == "reading"
-    out = []
-    for i in range(1, 5):
-        obj = _f(f"F{i}").is_object()
-        off = _f(f"F{i}.offsethz")
-        out += [
-            F.when(reading & obj, _f(f"F{i}.freq").number_value()).alias(f"freq{i}"),
-            F.when(reading & obj, _f(f"F{i}.mag").number_value()).alias(f"mag{i}"),
-            F.when(~reading & obj, _f(f"F{i}.calib").number_value()).alias(f"zp{i}"),
-            F.when(~reading & obj, _f(f"F{i}.band").string_value()).alias(f"filter{i}"),
-            F.when(
-                ~reading & obj,
-                F.when(off.has_value(), off.number_value()).otherwise(F.lit(0.0)),
-            ).alias(f"offset{i}"),
-        ]
-    return df.select("msg_id", "kind", *out)
-
-
 # Typed columns kept in the decoded table, for every decodable message.
 DECODED_VALUE_COLUMNS = [
     "tstamp",

@@ -192,27 +192,24 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
-def _rule_outcome(rules, needs_objects: bool) -> Column:
-    missing = []
+def _rule_outcome(rules, needs_objects: bool) -> str:
+    """SQL of the first fault by some rules, over the materialised fields."""
+    missing = [f"_val_F{i} IS NULL" for i in range(1, 5)] if needs_objects else []
     invalid = []
-    if needs_objects:
-        missing += [~P.Field(f"F{i}").is_object() for i in range(1, 5)]
-    for path, typ, required in rules:
-        x = P.Field(path)
+    for path, _, required in rules:
+        slug = path.replace(".", "_")
         if required:
-            missing.append(~x.has_key())
-            invalid.append(~x.has_value())
-        invalid.append(x.has_value() & ~x.type_ok())
-    return F.when(_any(missing), "missing_field").when(_any(invalid), "invalid_value")
-
-
-def validation_outcome(kind: Column, model: Column) -> Column:
-    """missing_field, invalid_value or null for a decoded message (needs the
-    materialised payload fields)."""
-    out = F.lit(None).cast("string")
-    for (k, m), rules in RULES.items():
-        out = F.when((kind == k) & (model == m), _rule_outcome(rules, m == "4C")).otherwise(out)
-    return out
+            missing.append(f"NOT _p_{slug}")
+            invalid.append(f"NOT _n_{slug}")
+        invalid.append(f"(_n_{slug} AND _val_{slug} IS NULL)")
+    return f"CASE WHEN {' OR '.join(missing)} THEN 'missing_field' WHEN {' OR '.join(invalid)} THEN 'invalid_value' END"
+
+
+def validation_outcome() -> Column:
+    """missing_field, invalid_value or null for a decoded message, by its kind and
+    model (needs the materialised payload fields)."""
+    cases = [f"WHEN kind = '{k}' AND model = '{m}' THEN {_rule_outcome(rules, m == '4C')}" for (k, m), rules in RULES.items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def zero_points(model: Column) -> list[Column]:
@@ -244,7 +241,7 @@ def classify(
     df = with_list_flags(df, name_lists)
     df = df.withColumn(
         "outcome",
-        F.when(F.col("status") == "ok", validation_outcome(F.col("kind"), F.col("model"))),
+        F.when(F.col("status") == "ok", validation_outcome()),
     )
     zps = zero_points(F.col("model"))
     low = (F.col("kind") == "register") & below_floor(zps, params.zp_threshold)
