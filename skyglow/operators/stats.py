@@ -50,6 +50,12 @@ def interval_counts(outcomes: DataFrame, seconds: int = HOUR_SECONDS) -> DataFra
     )
 
 
+def hourly_outcomes(ends: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
+    """Rows of ``received_at``, ``stage`` and ``outcome`` counted per epoch-aligned interval."""
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / seconds) * seconds)
+    return ends.groupBy(start.alias("interval_start"), "stage", "outcome").agg(F.count("*").alias("count"))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

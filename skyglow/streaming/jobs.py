@@ -1,14 +1,14 @@
 """Streaming jobs over a folder of landed envelope files.
 
-Every job reads with a fixed schema, drops repeated deliveries of a msg_id
-within a watermark on ``received_at`` (state stays bounded), screens with the
-batch column expressions and writes through checkpointed queries, so a stop
-and restart neither loses nor repeats anything.
+Every job reads with a fixed schema, drops repeated deliveries of a msg_id however
+late they come, screens with the batch column expressions and writes through
+checkpointed queries, so a stop and restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ class StreamParams:
     """``resolve`` is 'as_of' (the same rows for any split into
     micro-batches) or 'latest' (the version current when a micro-batch runs,
     as a live collector does). With ``daylight`` false every reading is released
-    on arrival: no thinning, no commands, none late."""
+    on arrival: no thinning, no commands, none late. ``store_counts`` adds hourly
+    counts of what became of readings and registrations."""
 
     screen: S.ScreenParams = field(default_factory=S.ScreenParams)
     depth: int = DEFAULT_DEPTH
@@ -41,6 +42,7 @@ class StreamParams:
     max_files_per_trigger: int = 1
     resolve: str = "as_of"
     auth_filter: bool = False
+    store_counts: bool = False
 
 
 DEFAULTS = StreamParams()
@@ -130,7 +132,7 @@ def released_readings(readings: DataFrame, controls: DataFrame, settings: DataFr
     if not params.daylight:
         return readings.select(F.lit("kept").alias("outcome"), *READING_COLUMNS, "topic", "payload")
     rows = readings.unionByName(DF.control_rows(controls))
-    return DF.filter_stream(DF.with_initial_settings(rows, settings), params.depth)
+    return DF.filter_stream(DF.with_initial_settings(rows, settings), params.depth, params.store_counts)
 
 
 def ingest_stream(
@@ -146,7 +148,7 @@ def ingest_stream(
     filtered = released_readings(readings, controls_of(env), settings, params)
     types = _sink_types()
     regs = dec.filter(F.col("reason").isNull() & (F.col("kind") == "register")).select(
-        "msg_id", "name", "mac_address", "model", "firmware", F.lit(False).alias("authorised"),
+        "msg_id", "received_at", "name", "mac_address", "model", "firmware", F.lit(False).alias("authorised"),
         F.lit("AUTO").alias("registered"), "tstamp", "tstamp_src",
         *[f"{k}{i}" for i in range(1, 5) for k in ("zp", "filter", "offset")],
     )
@@ -173,6 +175,10 @@ class StreamOutputs:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def store_counts(self) -> str:
+        return f"{self.root}/store_counts"
+
     @property
     def devices_root(self) -> str:
         return f"{self.root}/devices"
@@ -217,7 +223,8 @@ class IngestBatchWriter:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         regs = batch.filter(F.col("part") == "register").select(*REGISTRATION_COLUMNS)
-        devices = D.register_devices(self._previous_devices(batch_id), regs)
+        previous = self._previous_devices(batch_id)
+        devices = D.register_devices(previous, regs)
         devices.write.mode("overwrite").parquet(self.out.devices(batch_id))
         devices = self.spark.read.parquet(self.out.devices(batch_id))
 
@@ -239,6 +246,26 @@ class IngestBatchWriter:
         write_facts(
             rejects.withColumn("day", ST.utc_date(F.col("received_at"))), self.out.rejects, batch_id, ("day",)
         )
+        if self.params.store_counts:
+            changes = D.device_changes(previous, regs).join(batch.filter(F.col("part") == "register").select("msg_id", "received_at"), "msg_id")
+            ends = [
+                changes.select("received_at", F.lit("register").alias("stage"), F.col("state").alias("outcome")),
+                self._rejected_records(batch),
+                *(
+                    df.select("received_at", F.lit("readings").alias("stage"), F.lit(outcome).alias("outcome"))
+                    for df, outcome in (
+                        (stored, "stored"), (unregistered, "unregistered"), (unauthorised, "unauthorised"),
+                        (batch.filter(F.col("part") == "filtered"), "filtered"), (batch.filter(F.col("part") == "late"), "late"),
+                    )
+                ),
+            ]
+            write_facts(ST.hourly_outcomes(reduce(DataFrame.unionByName, ends)), self.out.store_counts, batch_id, ())
+
+    def _rejected_records(self, batch: DataFrame) -> DataFrame:
+        """Messages that passed the lists but hold no valid record."""
+        faults = batch.filter((F.col("part") == "reject") & F.col("reason").isin(*S.VALIDATION_REASONS, "low_zero_point"))
+        stage = F.when(F.col("kind") == "register", "register").otherwise("readings")
+        return S.with_kind(faults, self.params.screen).select("received_at", stage.alias("stage"), F.lit("rejected").alias("outcome"))
 
 
 def start_ingest(
@@ -272,6 +299,15 @@ def rejects_table(spark: SparkSession, out_root: str) -> DataFrame:
     return read_facts(spark, StreamOutputs(out_root).rejects).drop("day")
 
 
+def store_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """What became of readings and registrations, by hour of arrival, as far as the
+    stream has come: ``interval_start``, ``stage``, ``outcome`` and ``count``. Each
+    micro-batch has added its own counts, also to hours long past; one that is
+    repeated replaces them. Readings that the filter still holds count nowhere yet."""
+    added = read_facts(spark, StreamOutputs(out_root).store_counts)
+    return added.groupBy("interval_start", "stage", "outcome").agg(F.sum("count").alias("count"))
+
+
 def counters_stream(
     spark: SparkSession, source_dir: str, tables_dir: str, params: StreamParams = DEFAULTS
 ) -> DataFrame:

@@ -85,6 +85,35 @@ def stall_stream(stored: DataFrame, grid: CheckGrid = DEFAULT_GRID, delay: str =
     )
 
 
+def device_stall_stream(stored: DataFrame, grid: CheckGrid = DEFAULT_GRID, delay: str = "10 minutes") -> DataFrame:
+    """``name`` and ``detected_at`` for each device and check whose window holds none
+    of the device's readings, on a stream of stored readings in ``received_at`` order.
+
+    Every device has a timer of its own, so it also fires after the device's last
+    reading; with the first one come the checks that it has missed before. Devices
+    are known by their readings. Rows without a name only move event time on.
+    """
+    secs = F.unix_micros(F.col("received_at")) / F.lit(1_000_000) - F.lit(_epoch(grid.start))
+    slot = F.floor(secs / grid.period_seconds).cast("long")
+    inside = (slot >= 0) & (secs - slot * grid.period_seconds < grid.observe_seconds)
+    seen = (
+        stored.select("name", "received_at", F.when(inside, slot).otherwise(-1).alias("slot"))
+        .withWatermark("received_at", delay)
+        .dropDuplicatesWithinWatermark(["name", "slot"])
+    )
+    gaps = _gap_step(grid)
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0] is None:  # not filtered out before, where the watermark would not see them
+            return
+        for fired in gaps(key, pdfs, state):
+            yield fired.assign(name=key[0])[["name", "detected_at"]]
+
+    return seen.groupBy("name").applyInPandasWithState(
+        step, f"name string, {DETECTION_SCHEMA}", STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
 LIVE_SCHEMA = "detected_at timestamp, last_seen timestamp"
 LIVE_STATE = "last_seen timestamp, alarmed boolean"
 
