@@ -19,18 +19,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.llm.components import connected_components
-from skyglow.llm.near_duplicates import gram_sets
+from skyglow.llm.linking import gram_sets, linked_texts, linking_pairs, meetings
 from skyglow.llm.tables import read_table, staged
 from skyglow.llm.words import SPACES, alphabet, hash_words, mix, text_slices
 
 COORDINATES = 40
 LEAST_COMMON = 16
 _LIST_ROWS = 8192
-_BLOCK_SHINGLES = 1 << 21
 _SEEN = 1 << 20
 _FACTORS = np.random.default_rng(13).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -76,32 +75,6 @@ def _describe(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def linking_pairs(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Enough of the links among ``count`` items to connect what all of them connect.
-
-    ``linked(i, others)`` tells which of the others item i links with. An item that
-    has been reached is not asked for again.
-    """
-    apart, found = np.arange(count), []
-    while len(apart):
-        todo, apart = [int(apart[0])], apart[1:]
-        while todo and len(apart):
-            i = todo.pop()
-            hit = linked(i, apart)
-            found += [(i, j) for j in apart[hit].tolist()]
-            todo += apart[hit].tolist()
-            apart = apart[~hit]
-    return found
-
-
-def _meetings(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Cut large groups into ``blocks`` and name a ``meeting`` for each two blocks,
-    so that every two rows of a group meet, and no task gets a whole large group."""
-    cut = rows.withColumn("blocks", blocks.cast("long")).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return met.withColumn("meeting", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
-
-
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by ``meeting``, cut anew so that no meeting is cut."""
     held = None
@@ -133,31 +106,6 @@ def _colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
 
 
-def _similar(n: int, percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Links between texts that meet, by their full sets."""
-
-    def compare(met: pa.Table) -> pa.Table:
-        ids, text = met["set_id"].to_numpy(), pa.concat_arrays(met["text"].chunks)
-        sets = list(gram_sets(hash_words(text, alphabet(SPACES, fold_case=True)), n))
-        size = np.array([*map(len, sets)])
-        grams, place = np.unique(np.concatenate(sets), return_inverse=True)
-        place = np.split(place, np.cumsum(size)[:-1])
-        marked = np.zeros(len(grams), bool)
-
-        def linked(i: int, others: np.ndarray) -> np.ndarray:
-            marked[place[i]] = True
-            near = (100 * size[others] >= percent * size[i]) & (100 * size[i] >= percent * size[others])
-            common = np.zeros(len(others), np.int64)
-            common[near] = [np.count_nonzero(marked[place[j]]) for j in others[near].tolist()]
-            marked[place[i]] = False
-            return 100 * common >= percent * (size[i] + size[others] - common)
-
-        pairs = np.array(linking_pairs(len(ids), linked), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
-
-    return compare
-
-
 def _candidates(sets: DataFrame) -> DataFrame:
     """Sets that agree in enough coordinates, as links that connect them."""
     posted = sets.select("set_id", F.explode("signature").alias("pair"))
@@ -166,7 +114,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     kept = posted.join(shared, "pair").groupBy("set_id").agg(rarest.alias("pairs")).where(F.size("pairs") >= LEAST_COMMON)
     prefix = F.explode(F.slice("pairs", 1, F.size("pairs") - LEAST_COMMON + 1)).alias("posting")
     postings = kept.select("set_id", prefix).join(sets.select("set_id", "marks"), "set_id").select("set_id", "marks", "posting.*")
-    lists = _meetings(postings, "pair", F.ceil(F.col("sets") / _LIST_ROWS)).select("meeting", "set_id", "marks")
+    lists = meetings(postings, "pair", F.ceil(F.col("sets") / _LIST_ROWS)).select("meeting", "set_id", "marks")
     return lists.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_colliding, "a long, b long")
 
 
@@ -190,12 +138,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = staged(named.agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"), *firsts), "sets")
     clusters = connected_components(_candidates(sets))
 
-    members = clusters.join(sets.select("set_id", "first_doc", "size"), clusters.node == sets.set_id)
-    total = members.groupBy("component").agg(F.sum("size").alias("shingles"))
-    placed = _meetings(members.join(total, "component"), "component", F.ceil(F.col("shingles") / _BLOCK_SHINGLES))
-    texts = placed.select("meeting", "set_id", "first_doc").join(found, F.col("first_doc") == F.col("doc_id"))
-    links = texts.select("meeting", "set_id", "text").groupBy("meeting").applyInArrow(_similar(n, percent), "a long, b long")
-    groups = connected_components(links)
+    groups = connected_components(linked_texts(clusters, sets, found, n, percent))
 
     least = groups.join(sets.select("set_id", "first_doc"), groups.node == sets.set_id).select("set_id", "component", "first_doc")
     least = least.join(least.groupBy("component").agg(F.min("first_doc").alias("component_id")), "component").select("set_id", "component_id")

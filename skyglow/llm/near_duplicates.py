@@ -12,10 +12,10 @@ of the three make a signature, so the sets share one of those exactly (see
 ``signatures`` for other sizes).
 
 Sets that share signatures form clusters, near copies of one text as a rule.
-Inside a cluster, blocks of sets are compared exactly as matrix products, and
-each pair of blocks returns only the links that connect its documents. So
-neither a group of equal sets (compared once) nor a large group of near copies
-is ever written out as pairs, and no link between different texts is lost.
+Inside a cluster, blocks of sets are compared exactly, and each two blocks return
+only the links that connect their documents. So neither a group of equal sets
+(compared once) nor a large group of near copies is ever written out as pairs, and
+no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -29,25 +29,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyglow.llm.components import connected_components
+from skyglow.llm.linking import gram_sets, linked_texts
 from skyglow.llm.tables import read_table, staged
-from skyglow.llm.words import SPACES, Words, alphabet, hash_words, mix, text_slices, word_grams
+from skyglow.llm.words import SPACES, alphabet, hash_words, mix, text_slices
 
-_BLOCK = 512
 _MOST_PARTS = 48
 _SEEN = 1 << 20
 
 
-def gram_sets(words: Words, n: int) -> Iterator[np.ndarray]:
-    """Distinct n-grams of each row, sorted; with fewer words all of them as
-    one element, without words none."""
-    grams = word_grams(words.hashes, n)
-    for low, high in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if high - low >= n:
-            yield np.unique(grams[low : high - n + 1])
-        else:
-            yield word_grams(words.hashes[low:high], high - low) if high > low else np.zeros(0, np.uint64)
-
-
 def _band_tops(percent: int, most: int) -> np.ndarray:
     tops, low = [], 1
     while not tops or tops[-1] < most:
@@ -56,15 +45,35 @@ def _band_tops(percent: int, most: int) -> np.ndarray:
     return np.array(tops)
 
 
+def _signed(grams: np.ndarray, level: int, k: int, apart: int, pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of all parts for sets that differ in ``k`` elements at most, and
+    whether each has elements behind it."""
+    parts = -(-(k + 1) // (apart + 1))
+    place = (mix(grams ^ np.uint64((level << 8) + pieces)) % np.uint64(pieces * parts)).astype(np.int64)
+    if k + 1 >= 2 * _MOST_PARTS:
+        parts = _MOST_PARTS
+        grams, place = grams[place < pieces * parts], place[place < pieces * parts]
+    sums = np.zeros(pieces * parts, np.uint64)
+    np.add.at(sums, place, mix(grams))
+    names = np.arange(pieces * parts, dtype=np.uint64) + np.uint64((level << 40) + (pieces << 32))
+    chosen = np.array(list(combinations(range(pieces), pieces - apart)))
+    made = mix(mix(sums + mix(names)).reshape(parts, pieces)[:, chosen].sum(axis=2)).ravel()
+    return made, sums.reshape(parts, pieces)[:, chosen].any(axis=2).ravel()
+
+
 def signatures(grams: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
     """Signatures of a set of hashed elements in its own size band and the next.
 
     In a band two similar sets differ in at most ``k`` elements, so in one of
     ``(k + 1) / (t + 1)`` parts they differ in ``t`` at most, and of the ``m``
     pieces of that part ``m - t`` are equal. Larger ``t`` and ``m`` put more
-    elements behind a signature and cost more of them. Large sets have many
-    parts that agree: the first 48 do (all disagree once in 10**10 pairs at the
-    threshold), and signatures without any element are left out.
+    elements behind a signature and cost more of them.
+
+    Unrelated sets can share a signature without any element. So each of these is
+    signed again, with fewer and larger parts: two similar sets that share it share
+    one of those too. Large sets have many parts that agree: the first 48 do (all
+    disagree once in 10**10 pairs at the threshold), and signatures without any
+    element are left out.
     """
     own = int(np.searchsorted(tops, len(grams)))
     made = []
@@ -74,20 +83,11 @@ def signatures(grams: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
         if k == 0:
             continue  # such sets are similar only if equal
         many = k + 1 >= 2 * _MOST_PARTS
-        apart, pieces = (1, 3) if many or 4 * top >= 24 * (k + 1) else (min(k, 2), 5)
-        parts = -(-(k + 1) // (apart + 1))
-        place = (mix(grams ^ np.uint64(level + 1)) % np.uint64(pieces * parts)).astype(np.int64)
-        kept = grams
-        if many:
-            parts = _MOST_PARTS
-            kept, place = grams[place < pieces * parts], place[place < pieces * parts]
-        sums = np.zeros(pieces * parts, np.uint64)
-        np.add.at(sums, place, mix(kept))
-        names = np.arange(pieces * parts, dtype=np.uint64) + np.uint64(level << 40)
-        chosen = np.array(list(combinations(range(pieces), pieces - apart)))
-        made.append(mix(mix(sums + mix(names)).reshape(parts, pieces)[:, chosen].sum(axis=2)).ravel())
-        if many:
-            made[-1] = made[-1][sums.reshape(parts, pieces)[:, chosen].any(axis=2).ravel()]
+        names, filled = _signed(grams, level, k, *((1, 3) if many or 4 * top >= 24 * (k + 1) else (min(k, 2), 5)))
+        made.append(names[filled])
+        if not many and not filled.all():
+            again, _ = _signed(grams, level, k, min(k, 3), 6)
+            made.append(mix(names[~filled][:, None] + again).ravel())
     return np.concatenate(made) if made else np.zeros(0, np.uint64)
 
 
@@ -126,65 +126,6 @@ def _describe(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return run
 
 
-def _links(n: int, percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Compare two blocks of a cluster; return links that connect what is
-    linked, not every pair."""
-
-    def sets(text: pa.ChunkedArray) -> list[np.ndarray]:
-        codes, text = alphabet(SPACES, fold_case=True), pa.concat_arrays(text.chunks)
-        return list(gram_sets(hash_words(text, codes), n))
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int]] = []
-        if len(left) and len(right):
-            rows, columns = sets(left["text"]), sets(right["right_text"])
-            row_ids, column_ids = left["set_id"].to_pylist(), right["right_set_id"].to_pylist()
-            for i, j in _spanning(_similar(rows, columns, percent)):
-                found.append((row_ids[i], column_ids[j]))
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return compare
-
-
-def _similar(rows: list[np.ndarray], columns: list[np.ndarray], percent: int) -> np.ndarray:
-    """Whether 100 * intersection >= percent * union, for all rows and columns."""
-    row_sizes, column_sizes = np.array([*map(len, rows)]), np.array([*map(len, columns)])
-    grams, places = np.unique(np.concatenate([*rows, *columns]), return_inverse=True)
-    owner = np.repeat(np.arange(len(rows) + len(columns)), np.concatenate([row_sizes, column_sizes]))
-    order = np.argsort(places, kind="stable")
-    places, owner = places[order], owner[order]
-    common = np.zeros((len(rows), len(columns)), np.float32)
-    step = max(1, (1 << 23) // (len(rows) + len(columns)))
-    for low in range(0, len(grams), step):
-        a, b = np.searchsorted(places, (low, low + step))
-        has = np.zeros((len(rows) + len(columns), min(step, len(grams) - low)), np.float32)
-        has[owner[a:b], places[a:b] - low] = 1
-        common += has[: len(rows)] @ has[len(rows) :].T
-    common = common.astype(np.int64)
-    return 100 * common >= percent * (row_sizes[:, None] + column_sizes - common)
-
-
-def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Some of the links, enough to connect whatever all of them connect."""
-    open_rows, open_columns, kept = linked.any(axis=1), linked.any(axis=0), []
-    while open_rows.any():
-        todo = [("row", int(np.argmax(open_rows)))]
-        open_rows[todo[0][1]] = False
-        while todo:
-            side, i = todo.pop()
-            if side == "row":
-                new = np.flatnonzero(linked[i] & open_columns)
-                open_columns[new] = False
-                kept += [(i, j) for j in new.tolist()]
-                todo += [("column", j) for j in new.tolist()]
-            else:
-                new = np.flatnonzero(linked[:, i] & open_rows)
-                open_rows[new] = False
-                kept += [(j, i) for j in new.tolist()]
-                todo += [("row", j) for j in new.tolist()]
-    return kept
-
-
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -204,33 +145,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     candidates = signed.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b").distinct()
     clusters = connected_components(candidates)
 
-    # Blocks hold sets of a cluster by size; only those whose sizes can match meet.
-    by_size = Window.partitionBy("component").orderBy("size", "node")
-    placed = staged(
-        clusters.join(sets, clusters.node == sets.set_id)
-        .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / _BLOCK))
-        .select("component", "block", "set_id", "size", "first_doc"),
-        "clusters",
-    )
-    blocks = placed.groupBy("component", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    right = blocks.select("component", F.col("block").alias("right_block"), F.col("low").alias("right_low"))
-    meets = (
-        blocks.join(right, "component")
-        .where((F.col("right_block") >= F.col("block")) & (F.col("right_low") * percent <= F.col("high") * 100))
-        .select("component", "block", "right_block")
-    )
-    texts = placed.join(found, placed.first_doc == found.doc_id).select("component", "block", "set_id", "text").dropDuplicates(["set_id"])
-    texts = staged(texts, "cluster-texts")
-    lefts = texts.join(meets, ["component", "block"])
-    other = texts.select(*(F.col(name).alias(f"right_{name}") for name in ("component", "block", "set_id", "text")))
-    pairs = meets.select(F.col("component").alias("right_component"), F.col("block").alias("left_block"), "right_block")
-    rights = other.join(pairs, ["right_component", "right_block"])
-    links = (
-        lefts.groupBy("component", "block", "right_block")
-        .cogroup(rights.groupBy("right_component", "left_block", "right_block"))
-        .applyInArrow(_links(n, percent), "a long, b long")
-    )
-    groups = connected_components(links.where("a != b"))
+    groups = connected_components(linked_texts(clusters, sets, found, n, percent))
 
     members = groups.join(sets, groups.node == sets.set_id).select("set_id", "component", "first_doc")
     first = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))

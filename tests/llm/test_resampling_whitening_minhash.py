@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from skyglow.llm import importance, minhash, whitening
+from skyglow.llm import importance, linking, minhash, whitening
 
 # Columns named like the operators' own must do no harm.
 DOCS = "doc_id long, text string, score string, rank string, set_id string, meeting string"
@@ -150,7 +150,7 @@ def expected_groups(rows, n, percent):
 def test_minhash_groups_equal_all_pairs(spark, monkeypatch, n, percent, rows_at_once):
     """Also where large groups are cut into blocks."""
     monkeypatch.setattr(minhash, "_LIST_ROWS", rows_at_once)
-    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 250 * rows_at_once)
+    monkeypatch.setattr(linking, "_BLOCK_SHINGLES", 250 * rows_at_once)
     rows = list(enumerate(texts(3)))
     found = minhash.similar_groups(table(spark, [*rows, rows[5], (None, "a b")]), n, percent).collect()
     assert {tuple(row) for row in found} == expected_groups(rows, n, percent)
