@@ -6,7 +6,7 @@ windows mostly share it, and go to its bucket as one packed string of window
 hashes. Equal windows have equal minimisers, so they meet in one bucket, where
 sorting brings equal strings, and then equal windows, next to each other. Both
 passes stream: a bucket is never held in memory, however common its text. Of
-strings that repeat within a few megabytes of text, one stands for all in its
+strings that repeat within two megabytes of text, one stands for all in its
 bucket, so a passage in very many documents does not pile up in one task.
 """
 
@@ -25,6 +25,8 @@ from skyglow.llm.words import SPACES, alphabet, hash_words, mix, run_hashes, tex
 _RUN = 8
 _PLACE = np.uint64((1 << 24) - 1)
 _BYTES = 6
+# Bytes of text packed at a time: a dozen numbers of 8 bytes are held for each word.
+_SLICE = 2 << 20
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,7 +50,7 @@ def _pack(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = alphabet(SPACES, fold_case=False)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 words = hash_words(part.column("text"), codes)
                 if len(words.hashes) < window:
                     continue
