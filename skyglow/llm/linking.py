@@ -55,6 +55,43 @@ def meetings(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
     return met.withColumn("meeting", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")))
 
 
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``meeting``, cut anew so that no meeting is cut."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        if len(table):
+            meeting = table["meeting"].to_numpy()
+            last = int(np.searchsorted(meeting, meeting[-1]))
+            yield table.slice(0, last)
+            held = table.slice(last)
+    if held is not None:
+        yield held
+
+
+def links_of_meetings(placed: DataFrame, near: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
+    """Links ``a, b`` between sets that meet and are near each other, so many as
+    connect what all of them connect.
+
+    ``placed`` has ``meeting``, ``set_id`` and what ``near`` needs: from a table of
+    such rows it makes a function that tells which of some rows are near row i.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_meetings(batches):
+            meeting, ids, test = table["meeting"].to_numpy(), table["set_id"].to_numpy(), near(table)
+            starts = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1])[: len(meeting)])
+            found: list[tuple[int, int]] = []
+            for low, high in zip(starts.tolist(), np.append(starts[1:], len(meeting)).tolist()):
+                pairs = linking_pairs(high - low, lambda i, others: test(low + i, low + others))
+                found += [(low + i, low + j) for i, j in pairs]
+            pairs = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+
+    return placed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long")
+
+
 def _similar(n: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links between texts that meet, by their full sets."""
 

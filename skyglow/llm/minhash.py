@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.llm.components import connected_components
-from skyglow.llm.linking import gram_sets, linked_texts, linking_pairs, meetings
+from skyglow.llm.linking import gram_sets, linked_texts, links_of_meetings, meetings
 from skyglow.llm.tables import read_table, staged
 from skyglow.llm.words import SPACES, alphabet, hash_words, mix, text_slices
 
@@ -75,35 +75,11 @@ def _describe(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``meeting``, cut anew so that no meeting is cut."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        if len(table):
-            meeting = table["meeting"].to_numpy()
-            last = int(np.searchsorted(meeting, meeting[-1]))
-            yield table.slice(0, last)
-            held = table.slice(last)
-    if held is not None:
-        yield held
-
-
-def _colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From posting lists, sorted by meeting: links between sets that agree in
-    enough coordinates. A byte of each tells, so a few too many may pass here."""
-    for table in _whole_lists(batches):
-        meeting, ids = table["meeting"].to_numpy(), table["set_id"].to_numpy()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        starts = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1])[: len(meeting)])
-        found: list[tuple[int, int]] = []
-        for low, high in zip(starts.tolist(), np.append(starts[1:], len(meeting)).tolist()):
-            rows = marks[low:high]
-            agree = lambda i, others: (rows[others] == rows[i]).sum(axis=1) >= LEAST_COMMON
-            found += [(low + i, low + j) for i, j in linking_pairs(high - low, agree)]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        yield pa.record_batch([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+def _colliding(postings: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Tells which sets agree in enough coordinates. A byte of each tells, so a few
+    too many may pass here."""
+    marks = np.frombuffer(b"".join(postings["marks"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    return lambda i, others: (marks[others] == marks[i]).sum(axis=1) >= LEAST_COMMON
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
@@ -115,7 +91,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     prefix = F.explode(F.slice("pairs", 1, F.size("pairs") - LEAST_COMMON + 1)).alias("posting")
     postings = kept.select("set_id", prefix).join(sets.select("set_id", "marks"), "set_id").select("set_id", "marks", "posting.*")
     lists = meetings(postings, "pair", F.ceil(F.col("sets") / _LIST_ROWS)).select("meeting", "set_id", "marks")
-    return lists.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_colliding, "a long, b long")
+    return links_of_meetings(lists, _colliding)
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -11,8 +11,10 @@ differ in at most one element. That part is cut into three again, and each two
 of the three make a signature, so the sets share one of those exactly (see
 ``signatures`` for other sizes).
 
-Sets that share signatures form clusters, near copies of one text as a rule.
-Inside a cluster, blocks of sets are compared exactly, and each two blocks return
+Loosely alike or unrelated sets share signatures too. A sketch of 1,024 bits tells
+most of them apart: each element flips one bit, so two sets have no more bits in
+which they differ than elements. Sets that share a signature and could be similar by
+their sketches form clusters, near copies of one text as a rule. Inside a cluster, blocks of sets are compared exactly, and each two blocks return
 only the links that connect their documents. So neither a group of equal sets
 (compared once) nor a large group of near copies is ever written out as pairs, and
 no link between different texts is lost.
@@ -29,12 +31,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyglow.llm.components import connected_components
-from skyglow.llm.linking import gram_sets, linked_texts
+from skyglow.llm.linking import gram_sets, linked_texts, links_of_meetings, meetings
 from skyglow.llm.tables import read_table, staged
 from skyglow.llm.words import SPACES, alphabet, hash_words, mix, text_slices
 
 _MOST_PARTS = 48
 _SEEN = 1 << 20
+_SKETCH_BITS = 1024
+_GROUP_ROWS = 8192
 
 
 def _band_tops(percent: int, most: int) -> np.ndarray:
@@ -91,21 +95,45 @@ def signatures(grams: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
     return np.concatenate(made) if made else np.zeros(0, np.uint64)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """A bit for each of 1,024 classes of elements: whether their number is odd."""
+    counts = np.bincount((grams % np.uint64(_SKETCH_BITS)).astype(np.int64), minlength=_SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def _maybe_similar(percent: int) -> Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]:
+    """Tells which sets could be similar by size and sketch; never misses one."""
+
+    def near(rows: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+        size = rows["size"].to_numpy()
+        bits = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(-1, _SKETCH_BITS // 64)
+
+        def test(i: int, others: np.ndarray) -> np.ndarray:
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            alike = (100 + percent) * apart <= (100 - percent) * (size[others] + size[i])
+            return alike & (100 * size[others] >= percent * size[i]) & (100 * size[i] >= percent * size[others])
+
+        return test
+
+    return near
+
+
 def _describe(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Size, identity and signatures of each text's set. A task signs equal
-    sets once, so large groups of copies add few signatures."""
+    """Size, identity, signatures and sketch of each text's set. A task signs
+    equal sets once, so large groups of copies add few signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, tops, seen = alphabet(SPACES, fold_case=True), _band_tops(percent, 1 << 12), set()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sizes, names, signed = [], [], []
+                sizes, names, signed, sketches = [], [], [], []
                 for grams in gram_sets(hash_words(part.column("text"), codes), n):
                     name = int(mix(grams).sum(dtype=np.uint64) ^ np.uint64(len(grams))) if len(grams) else None
                     sizes.append(len(grams))
                     names.append(name)
                     if name is None or name in seen:
                         signed.append(None)
+                        sketches.append(None)
                         continue
                     if len(seen) >= _SEEN:
                         seen.clear()
@@ -113,19 +141,37 @@ def _describe(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                     if len(grams) > tops[-2]:
                         tops = _band_tops(percent, 2 * len(grams))
                     signed.append(signatures(grams, percent, tops).view(np.int64))
+                    sketches.append(sketch(grams))
                 yield pa.record_batch(
                     [
                         part.column("doc_id"),
                         pa.array(sizes, pa.int64()),
                         pa.array(names, pa.uint64()).cast(pa.int64(), safe=False),
                         pa.array(signed, pa.list_(pa.int64())),
+                        pa.array(sketches, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "signatures"],
+                    ["doc_id", "n_shingles", "set_id", "signatures", "sketch"],
                 )
 
     return run
 
 
+def _candidates(described: DataFrame, percent: int) -> DataFrame:
+    """Sets that share a signature and could be similar, as links that connect them.
+
+    Near copies share many signatures, so signatures of the same sets count once.
+    """
+    signed = described.where("signatures is not null").select("set_id", F.explode("signatures").alias("signature"))
+    sharing = Window.partitionBy("signature")
+    least, most = F.min("set_id").over(sharing), F.max("set_id").over(sharing)
+    rows, mixed = F.count("*").over(sharing), F.bit_xor(F.xxhash64("set_id")).over(sharing)
+    held = signed.select("set_id", least.alias("least"), most.alias("most"), rows.alias("rows"), mixed.alias("mixed"))
+    groups = held.where("least != most").select("set_id", "rows", F.xxhash64("least", "most", "rows", "mixed").alias("sharing")).distinct()
+    sketches = described.where("sketch is not null").groupBy("set_id").agg(F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    placed = meetings(groups.join(sketches, "set_id"), "sharing", F.ceil(F.col("rows") / _GROUP_ROWS))
+    return links_of_meetings(placed.select("meeting", "set_id", "size", "sketch"), _maybe_similar(percent))
+
+
 def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -137,13 +183,11 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     """
     found = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     described = staged(
-        found.mapInArrow(_describe(n, percent), "doc_id long, n_shingles long, set_id long, signatures array<long>"), "sets"
+        found.mapInArrow(_describe(n, percent), "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch binary"),
+        "sets",
     )
     sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("size"))
-    signed = described.where("signatures is not null").select("set_id", F.explode("signatures").alias("signature"))
-    least = F.min("set_id").over(Window.partitionBy("signature"))
-    candidates = signed.select(F.col("set_id").alias("a"), least.alias("b")).where("a != b").distinct()
-    clusters = connected_components(candidates)
+    clusters = connected_components(_candidates(described, percent))
 
     groups = connected_components(linked_texts(clusters, sets, found, n, percent))
 
