@@ -4,9 +4,8 @@ Checks fall every ``period`` minutes over an explicit [start, end) range. The
 observation window after a check is ``wait_minutes - 1`` minutes. Silence
 produces no rows, so detections come from a generated grid of check times
 anti-joined with *bucketed* activity: readings are first reduced to the
-distinct check slots they cover (an aggregate), never scanned per check.
-Because the window is shorter than the period, a reading covers at most one
-check.
+distinct check slots they cover (an aggregate), never scanned per check. The
+window may be longer than the period; a reading then covers several checks.
 """
 
 from __future__ import annotations
@@ -39,10 +38,6 @@ class CheckGrid:
     def period_seconds(self) -> int:
         return self.period_minutes * 60
 
-    def __post_init__(self):
-        if self.observe_seconds >= self.period_seconds:
-            raise ValueError("the observation window must be shorter than the check period")
-
 
 DEFAULT_GRID = CheckGrid()
 
@@ -53,6 +48,11 @@ def _epoch(t: dt.datetime) -> int:
     return int(t.timestamp())
 
 
+def utc_time(t: dt.datetime) -> Column:
+    """A time (UTC if it has no zone) as a column."""
+    return F.timestamp_seconds(F.lit(_epoch(t)))
+
+
 def check_times(spark: SparkSession, grid: CheckGrid = DEFAULT_GRID) -> DataFrame:
     """One row per check: ``slot`` (0, 1, ...) and ``check_at``."""
     start = _epoch(grid.start)
@@ -66,14 +66,10 @@ def _covered_slots(times: DataFrame, grid: CheckGrid, keys: tuple[str, ...] = ()
     """Distinct check slots whose observation window holds an arrival."""
     start = _epoch(grid.start)
     secs = F.unix_micros(F.col("received_at")) / F.lit(1_000_000) - F.lit(start)
-    slot = F.floor(secs / grid.period_seconds).cast("long")
-    inside = (secs - slot * grid.period_seconds) < grid.observe_seconds
-    return (
-        times.select(*keys, slot.alias("slot"), inside.alias("_in"))
-        .filter(F.col("_in") & (F.col("slot") >= 0))
-        .select(*keys, "slot")
-        .distinct()
-    )
+    last = F.floor(secs / grid.period_seconds).cast("long")
+    first = F.greatest(F.lit(0), F.floor((secs - grid.observe_seconds) / grid.period_seconds).cast("long") + 1)
+    spans = times.select(*keys, first.alias("_first"), last.alias("_last")).filter("_first <= _last").distinct()
+    return spans.select(*keys, F.explode(F.sequence("_first", "_last")).alias("slot")).distinct()
 
 
 def stall_detect(spark: SparkSession, stored: DataFrame, grid: CheckGrid = DEFAULT_GRID) -> DataFrame:
@@ -186,12 +182,16 @@ def utc_text(ts: Column) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), TIME_FORMAT)
 
 
-def digest(times: DataFrame, subject: str = SUBJECT, header: str = STALL_HEADER) -> DataFrame:
+def digest(
+    times: DataFrame, subject: str = SUBJECT, header: str = STALL_HEADER, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """One (subject, body) row listing the distinct times ascending, one per
-    line after the header; no row when there are none."""
-    lines = times.select("detected_at").distinct()
-    agg = lines.agg(F.array_sort(F.collect_list(utc_text(F.col("detected_at")))).alias("_t"))
+    line after the header; no row when there are none. With ``keys``, one such
+    row for each of their values."""
+    lines = times.select(*keys, "detected_at").distinct()
+    agg = lines.groupBy(*keys).agg(F.array_sort(F.collect_list(utc_text(F.col("detected_at")))).alias("_t"))
     return agg.filter(F.size("_t") > 0).select(
+        *keys,
         F.lit(subject).alias("subject"),
         F.concat_ws("\n", F.lit(header), F.array_join("_t", "\n")).alias("body"),
     )
@@ -202,8 +202,7 @@ def mark_notified(ledger: DataFrame, now: dt.datetime, delivered: bool = True) -
     zone) if delivered."""
     if not delivered:
         return ledger.select("detected_at", "notified_at")
-    stamp = F.timestamp_seconds(F.lit(_epoch(now)))
-    return ledger.select("detected_at", F.coalesce(F.col("notified_at"), stamp).alias("notified_at"))
+    return ledger.select("detected_at", F.coalesce(F.col("notified_at"), utc_time(now)).alias("notified_at"))
 
 
 def no_contact(

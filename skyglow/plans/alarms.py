@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyglow.operators import alarm_history as AH
 from skyglow.operators import alarms as A
 from skyglow.operators import screening as S
 from skyglow.plans.common import Tables
@@ -138,6 +139,39 @@ def alarm_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger
 
 
+LONG_WATCH = A.CheckGrid(wait_minutes=45)
+MAIL_OUTAGES: AH.Outages = ((dt.datetime(2026, 9, 6, 2, 30), dt.datetime(2026, 9, 6, 4, 10)),)
+
+
+def run_alarm_history(
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str,
+    grid: A.CheckGrid = LONG_WATCH,
+    outages: AH.Outages = MAIL_OUTAGES,
+    ledger_from: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Watchdog passes at all checks of ``grid``, with mail down during ``outages``.
+
+    Writes ``ledger`` (a new version, usable as ``ledger_from`` of the next run) and
+    ``outbox`` (one row per delivery attempt) under ``out_root`` and returns both.
+    """
+    given = {"alarm_ledger": spark.read.parquet(ledger_from)} if ledger_from else {}
+    t = Tables(spark, tables_dir, **given)
+    write_new_version(candidates(t, grid), f"{out_root}/detections")
+    alarms = AH.alarms_over_time(spark.read.parquet(f"{out_root}/detections"), t.alarm_ledger, grid, outages)
+    outbox = AH.notices(alarms, t.alarm_ledger, grid, outages)
+    write_new_version(alarms.select("detected_at", "notified_at"), f"{out_root}/ledger", read_from=(tables_dir, ledger_from or ""))
+    write_new_version(outbox, f"{out_root}/outbox")
+    return spark.read.parquet(f"{out_root}/ledger"), spark.read.parquet(f"{out_root}/outbox")
+
+
+def alarm_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alarm ledger after ten days of overlapping passes and a mail outage."""
+    ledger, _ = run_alarm_history(spark, tables_dir, new_work_dir(spark, "alarm-history"))
+    return ledger
+
+
 # Reference SQL (DuckDB): pending alarms oldest first, with their number.
 PENDING_ALARMS_SQL = """
 SELECT detected_at, count(*) OVER () AS pending

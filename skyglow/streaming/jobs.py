@@ -7,6 +7,7 @@ checkpointed queries, so a stop and restart neither loses nor repeats anything.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -17,6 +18,7 @@ from skyglow.operators import devices as D
 from skyglow.operators import records as R
 from skyglow.operators import screening as S
 from skyglow.operators import stats as ST
+from skyglow.operators.alarms import utc_time
 from skyglow.operators.thinning import DEFAULT_DEPTH
 from skyglow.plans.common import stored_rows
 from skyglow.schemas import DEVICE_COLUMNS, MESSAGE_COLUMNS, READING_COLUMNS, REGISTRATION_COLUMNS
@@ -32,12 +34,15 @@ class StreamParams:
     """``resolve`` is 'as_of' (the same rows for any split into
     micro-batches) or 'latest' (the version current when a micro-batch runs,
     as a live collector does). With ``daylight`` false every reading is released
-    on arrival: no thinning, no commands, none late. ``store_counts`` adds hourly
+    on arrival: no thinning, no commands, none late. ``daylight_off`` holds times
+    ``(from, until)`` in which readings received bypass the filter, which then goes on
+    where it stopped; a restarted stream may have others. ``store_counts`` adds hourly
     counts of what became of readings and registrations."""
 
     screen: S.ScreenParams = field(default_factory=S.ScreenParams)
     depth: int = DEFAULT_DEPTH
     daylight: bool = True
+    daylight_off: tuple[tuple[dt.datetime, dt.datetime], ...] = ()
     watermark_delay: str = "10 minutes"
     max_files_per_trigger: int = 1
     resolve: str = "as_of"
@@ -131,6 +136,9 @@ def released_readings(readings: DataFrame, controls: DataFrame, settings: DataFr
     """Readings that leave the filter stage, with their ``outcome``."""
     if not params.daylight:
         return readings.select(F.lit("kept").alias("outcome"), *READING_COLUMNS, "topic", "payload")
+    for begin, end in params.daylight_off:
+        off = (F.col("received_at") >= utc_time(begin)) & (F.col("received_at") < utc_time(end))
+        readings = readings.withColumn("row_kind", F.when(off, "bypass").otherwise(F.col("row_kind")))
     rows = readings.unionByName(DF.control_rows(controls))
     return DF.filter_stream(DF.with_initial_settings(rows, settings), params.depth, params.store_counts)
 

@@ -32,9 +32,16 @@ DETECTION_SCHEMA = "detected_at timestamp"
 STATE_SCHEMA = "next_slot long, covered string"
 
 
+def _check_windows(grid: CheckGrid) -> None:
+    """On a stream a reading counts for one check only."""
+    if grid.observe_seconds >= grid.period_seconds:
+        raise ValueError("on a stream the observation window must be shorter than the check period")
+
+
 def covered_slots(stored: DataFrame, grid: CheckGrid = DEFAULT_GRID, delay: str = "10 minutes") -> DataFrame:
     """Check slots covered by stored readings (plus slots past the range,
     which only move event time), one row per slot within the watermark."""
+    _check_windows(grid)
     start = _epoch(grid.start)
     secs = F.unix_micros(F.col("received_at")) / F.lit(1_000_000) - F.lit(start)
     slot = F.floor(secs / grid.period_seconds).cast("long")
@@ -93,6 +100,7 @@ def device_stall_stream(stored: DataFrame, grid: CheckGrid = DEFAULT_GRID, delay
     reading; with the first one come the checks that it has missed before. Devices
     are known by their readings. Rows without a name only move event time on.
     """
+    _check_windows(grid)
     secs = F.unix_micros(F.col("received_at")) / F.lit(1_000_000) - F.lit(_epoch(grid.start))
     slot = F.floor(secs / grid.period_seconds).cast("long")
     inside = (slot >= 0) & (secs - slot * grid.period_seconds < grid.observe_seconds)
