@@ -130,6 +130,17 @@ def with_version_as_of(readings: DataFrame, devices: DataFrame) -> DataFrame:
     return joined.withColumn("known", F.when(F.col("version").isNotNull(), True)).drop("_versions")
 
 
+def with_next_version(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every reading with the first ``version`` of its device that began after the
+    reading arrived, the highest if several began together; ``known`` is null where
+    none did."""
+    version = F.struct("valid_from", (-F.col("version")).alias("_order"))
+    lists = devices.groupBy("name").agg(F.collect_list(version).alias("_versions"))
+    found = F.array_min(F.filter("_versions", lambda v: v["valid_from"] > F.col("msg_id")))
+    joined = readings.join(lists, "name", "left").withColumn("version", -found["_order"])
+    return joined.withColumn("known", F.when(F.col("version").isNotNull(), True)).drop("_versions")
+
+
 def split_known(versioned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(resolved, unregistered) readings of one of the two joins above."""
     resolved = versioned.filter(F.col("known")).drop("known")

@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOUR = 3600
-
+from skyglow.operators.stats import hour_number
 
-def _hour(ts: str) -> Column:
-    """Number of the hour since the epoch."""
-    return F.floor(F.unix_seconds(ts) / _HOUR).cast("long")
+_HOUR = 3600
 
 
 def _missing(before: Column, after: Column) -> Column:
@@ -33,7 +30,7 @@ def transmission_losses(readings: DataFrame) -> DataFrame:
     place = F.struct("tstamp", "msg_id")
     number, before = F.col("sequence_number"), F.col("before")
     delay = F.unix_micros("received_at") - F.unix_micros("tstamp")
-    rows = readings.select("name", "tstamp", "msg_id", "sequence_number", delay.alias("delay"), _hour("tstamp").alias("hour"))
+    rows = readings.select("name", "tstamp", "msg_id", "sequence_number", delay.alias("delay"), hour_number("tstamp").alias("hour"))
     inside = rows.withColumn("before", F.lag("sequence_number").over(Window.partitionBy("name", "hour").orderBy("tstamp", "msg_id")))
     hours = inside.groupBy("name", "hour").agg(
         F.count("*").alias("received"),
@@ -57,12 +54,43 @@ def transmission_losses(readings: DataFrame) -> DataFrame:
 def night_quality(kept: DataFrame) -> DataFrame:
     """Per ``name`` and hour of observation with readings at night (``mag1`` above 0):
     their number, mean magnitude and sample standard deviation (null for one)."""
-    hours = kept.where("mag1 > 0").groupBy("name", F.timestamp_seconds(_hour("tstamp") * _HOUR).alias("hour_start"))
+    hours = kept.where("mag1 > 0").groupBy("name", F.timestamp_seconds(hour_number("tstamp") * _HOUR).alias("hour_start"))
     return hours.agg(
         F.count("*").alias("night_readings"), F.avg("mag1").alias("mean_mag"), F.stddev_samp("mag1").alias("sd_mag")
     )
 
 
+def nights(readings: DataFrame) -> DataFrame:
+    """Per ``name`` and night: ``night_start``, ``night_end``, the number of ``readings``,
+    the highest ``mag1`` (``darkest``) and its median.
+
+    A night is a longest run of readings, in order of observation, with ``mag1`` above 0
+    and at most six hours between successive ones. Of readings taken at the same time,
+    those in daylight come first.
+    """
+
+    def begins(now: Column, before: Column) -> Column:
+        late = F.unix_micros(now["tstamp"]) - F.unix_micros(before["tstamp"]) > 6 * _HOUR * 1_000_000
+        return F.when(now["dark"] & (before.isNull() | ~before["dark"] | late), 1).otherwise(0)
+
+    place = F.struct("tstamp", "dark")
+    rows = readings.select("name", "tstamp", "mag1", F.coalesce(F.col("mag1") > 0, F.lit(False)).alias("dark"), hour_number("tstamp").alias("hour"))
+    in_hour = Window.partitionBy("name", "hour").orderBy("tstamp", "dark")
+    rows = rows.withColumn("before", F.lag(place).over(in_hour))
+    begun = F.when(F.col("before").isNotNull(), begins(place, F.col("before"))).otherwise(0)
+    rows = rows.withColumn("begun", F.sum(begun).over(in_hour)).drop("before")
+
+    hours = rows.groupBy("name", "hour").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.max("begun").alias("inside"))
+    by_name = Window.partitionBy("name").orderBy("hour")
+    hours = hours.withColumn("at_edge", begins(F.col("first"), F.lag("last").over(by_name)))
+    earlier = F.sum(F.col("at_edge") + F.col("inside")).over(by_name) - F.col("inside")
+    numbered = rows.join(hours.select("name", "hour", earlier.alias("earlier")), ["name", "hour"]).where("dark")
+    return numbered.groupBy("name", (F.col("earlier") + F.col("begun")).alias("night")).agg(
+        F.min("tstamp").alias("night_start"), F.max("tstamp").alias("night_end"), F.count("*").alias("readings"),
+        F.max("mag1").alias("darkest"), F.percentile("mag1", 0.5).alias("median_mag"),
+    ).drop("night")
+
+
 def _channels(width: int, *fields: str) -> Column:
     """The numbered columns of ``width`` channels as an array of structs."""
     return F.array(*[F.struct(F.lit(i).alias("channel"), *[F.col(f"{f}{i}").alias(f) for f in fields]) for i in range(1, width + 1)])
@@ -81,3 +109,18 @@ def calibration_check(resolved: DataFrame, devices: DataFrame) -> DataFrame:
     return means.join(registered, ["name", "version", "channel"], "left").select(
         "name", F.col("version").cast("long").alias("version"), "channel", "readings", "zp_used", "zp_registered"
     )
+
+
+def recalibrated(resolved: DataFrame, devices: DataFrame) -> DataFrame:
+    """Readings with magnitudes computed anew from the zero points registered for their
+    device ``version``. Saturated channels, and those without a registered zero point
+    or that the reading's model lacks, stay as they are."""
+    points = devices.select("name", "version", *[F.col(f"zp{i}").alias(f"_zp{i}") for i in range(1, 5)])
+
+    def corrected(i: int) -> Column:
+        mag, freq, zero_point = F.col(f"mag{i}"), F.col(f"freq{i}"), F.col(f"_zp{i}")
+        measured = (mag > 0) & (freq > 0) & zero_point.isNotNull() & (F.lit(i == 1) | (F.col("model") == "4C"))
+        return F.when(measured, zero_point - 2.5 * F.log10(freq)).otherwise(mag)
+
+    joined = resolved.join(points, ["name", "version"], "left")
+    return joined.withColumns({f"mag{i}": corrected(i) for i in range(1, 5)}).select(*resolved.columns)

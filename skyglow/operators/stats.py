@@ -56,6 +56,11 @@ def hourly_outcomes(ends: DataFrame, seconds: int = HOUR_SECONDS) -> DataFrame:
     return ends.groupBy(start.alias("interval_start"), "stage", "outcome").agg(F.count("*").alias("count"))
 
 
+def hour_number(ts: str) -> Column:
+    """Number of the hour since the epoch."""
+    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

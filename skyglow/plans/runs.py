@@ -1,5 +1,5 @@
-"""Jobs that keep the readings table: the daily run over new messages, and the
-rebuild of the whole table from the log."""
+"""Jobs that keep the readings table: the daily run over new messages, the rebuild
+of the whole table from the log, and later corrections."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyglow.operators import devices as D
+from skyglow.operators import reports as R
 from skyglow.operators import resumed as RS
 from skyglow.operators.stats import utc_date
-from skyglow.plans.common import DEFAULTS, JobParams, Tables, stored_rows
+from skyglow.plans.common import DEFAULTS, JobParams, Tables, batch_name, stored_rows
 from skyglow.plans.ingest import rejected_readings, rejects, write_rejects
 from skyglow.schemas import DEVICE_COLUMNS, MESSAGE_COLUMNS, READING_COLUMNS
 from skyglow.session import new_work_dir
@@ -115,3 +116,34 @@ def rebuild_readings(
     root = readings_root or new_work_dir(spark, "rebuilt")
     write_facts(stored, root)
     return read_facts(spark, root, schema=stored.schema)
+
+
+def recover_unregistered(
+    spark: SparkSession, tables_dir: str, readings_root: str | None = None, rejects_root: str | None = None
+) -> DataFrame:
+    """Store readings that ``resolve_as_of`` has rejected because their device registered
+    only later, with the first version it then got.
+
+    They are added to the readings table first and taken out of the rejects after
+    that, each as one write that replaces its own rows. So a run that failed midway is
+    repeated, and a second run changes nothing. Returns the recovered readings.
+    """
+    t = Tables(spark, tables_dir, JobParams(resolve="as_of"))
+    _, unregistered = t.resolved()
+    found, left = D.split_known(D.with_next_version(unregistered, t.devices()))
+    recovered = stored_rows(found)
+    root, batch = readings_root or new_work_dir(spark, "readings"), f"{batch_name(t.messages)}.recovered"
+    write_facts(recovered, root, batch)
+    write_rejects(t, rejected_readings(t, left, "unregistered"), "resolve-as_of", rejects_root)
+    return read_facts(spark, root, batch, recovered.schema)
+
+
+def recalibrate_readings(spark: SparkSession, tables_dir: str, readings_root: str | None = None) -> DataFrame:
+    """Replace this log's rows in the readings table by ones whose magnitudes follow from
+    the registered zero points. Readers see the old rows until the last new one is written."""
+    t = Tables(spark, tables_dir, JobParams(resolve="as_of"))
+    resolved, _ = t.resolved()
+    corrected = stored_rows(R.recalibrated(resolved, t.devices()))
+    root, batch = readings_root or new_work_dir(spark, "readings"), batch_name(t.messages)
+    write_facts(corrected, root, batch)
+    return read_facts(spark, root, batch, corrected.schema)

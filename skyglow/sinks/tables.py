@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 WHOLE = "all"
 
 
-def _found(spark: SparkSession, pattern: str) -> list[str]:
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a pattern, on any file system that Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,13 +38,13 @@ def write_facts(df: DataFrame, root: str, batch_id: str | int = WHOLE, partition
     if not re.fullmatch(r"[\w.-]+", str(batch_id)):
         raise ValueError(f"a batch id has letters, digits, '.', '_' and '-' only, got {batch_id!r}")
     folder = f"{root.rstrip('/')}/batch_id={batch_id}"
-    number = max(map(_write_number, _found(df.sparkSession, f"{folder}/write=*")), default=0) + 1
+    number = max(map(_write_number, found_paths(df.sparkSession, f"{folder}/write=*")), default=0) + 1
     df.write.partitionBy(*partition_by).parquet(f"{folder}/write={number:06d}")
 
 
 def finished_batches(spark: SparkSession, root: str) -> set[str]:
     """Ids of the batches that have been written to their end."""
-    found = _found(spark, f"{root.rstrip('/')}/batch_id=*/write=*/_SUCCESS")
+    found = found_paths(spark, f"{root.rstrip('/')}/batch_id=*/write=*/_SUCCESS")
     return {re.search(r"/batch_id=([^/]+)/", path).group(1) for path in found}
 
 
@@ -56,7 +56,7 @@ def read_facts(
     read too."""
     root = root.rstrip("/")
     last: dict[str, str] = {}
-    for path in _found(spark, f"{root}/batch_id={'*' if batch_id is None else batch_id}/write=*/_SUCCESS"):
+    for path in found_paths(spark, f"{root}/batch_id={'*' if batch_id is None else batch_id}/write=*/_SUCCESS"):
         folder = path.removesuffix("/_SUCCESS")
         batch = folder.rsplit("/", 1)[0]
         last[batch] = max(last.get(batch, folder), folder, key=_write_number)
