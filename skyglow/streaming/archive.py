@@ -49,7 +49,8 @@ class ArchiveWriter:
             batch.unpersist()
 
     def _write(self, df: DataFrame, table: str) -> None:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # An hour's rows go to few files; hours that are too large for one task are split.
+        writer = df.hint("rebalance", "date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*_SLICE).parquet(f"{self.root}/{table}")
 
     def _slices(self, slices: list, batch: str) -> list[str]:
