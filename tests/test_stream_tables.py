@@ -7,7 +7,9 @@ import json
 import random
 from collections import Counter
 
-from skyglow.streaming import archive, snapshots
+import pandas as pd
+
+from skyglow.streaming import archive, device_filter as DF, jobs, snapshots
 from skyglow.streaming.archive import ArchiveWriter
 from skyglow.streaming.records import ENVELOPE
 from skyglow.schemas import MESSAGES
@@ -71,3 +73,28 @@ def test_the_filter_state_lists_silent_devices_and_survives_a_restart(spark, tmp
     for day, states in enumerate(want):
         assert {tuple(r)[1:] for r in found if r.batch_date == (START + dt.timedelta(days=day)).date()} == states
     assert len(found) == sum(map(len, want))
+
+
+class _State:
+    """One device's state, outside a stream."""
+
+    exists = False
+
+    def update(self, values):
+        self.exists, self.get = True, values
+
+
+def test_only_readings_still_in_the_window_are_copied_into_the_state(monkeypatch):
+    copied = []
+    record = DF._record
+    monkeypatch.setattr(DF, "_record", lambda row: copied.append(int(row["msg_id"])) or record(row))
+    at = pd.Timestamp("2026-09-01")
+    readings = pd.DataFrame({"row_kind": "reading", "msg_id": range(1, 51), "name": "a", "received_at": at, "tstamp": at, "mag1": 18.0})
+    readings["sequence_number"] = readings["signal_strength"] = readings["msg_id"]
+    readings["topic"], readings["payload"] = "NSKY/a/reading", b"{}"
+    state, step = _State(), DF.make_step(depth=7)
+    first = pd.concat(step(("a",), iter([readings.reindex(columns=DF.INPUT_COLUMNS)]), state))
+    assert sorted(first["msg_id"]) == list(range(1, 48)) and copied == list(range(45, 51))
+    later = readings.assign(msg_id=readings["msg_id"] + 50, sequence_number=readings["sequence_number"] + 50)
+    second = pd.concat(step(("a",), iter([later.reindex(columns=DF.INPUT_COLUMNS)]), state))
+    assert sorted(second["msg_id"]) == list(range(48, 98))
