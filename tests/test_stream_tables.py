@@ -98,3 +98,14 @@ def test_only_readings_still_in_the_window_are_copied_into_the_state(monkeypatch
     later = readings.assign(msg_id=readings["msg_id"] + 50, sequence_number=readings["sequence_number"] + 50)
     second = pd.concat(step(("a",), iter([later.reindex(columns=DF.INPUT_COLUMNS)]), state))
     assert sorted(second["msg_id"]) == list(range(48, 98))
+
+
+def test_messages_and_commands_are_told_apart_before_repetitions_are_dropped(spark):
+    message = (1, START, "NSKY/a/reading", False, b"{}", None, None, None, None)
+    command = (2, START, None, False, None, "a", 2, None, False)
+    landed = spark.createDataFrame([message, command, message, command], ENVELOPE)
+    messages, controls = jobs.split_envelopes(landed)
+    assert [r.msg_id for r in messages.collect()] == [1]
+    assert [(r.msg_id, r.name, r.divisor) for r in controls.collect()] == [(2, "a", 2)]
+    plan = controls._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Deduplicate") < plan.index("Filter isnotnull(ctl_name")
