@@ -39,6 +39,9 @@ _MOST_PARTS = 48
 _SEEN = 1 << 20
 _SKETCH_BITS = 1024
 _GROUP_ROWS = 8192
+# Signatures are by far the most rows that are shuffled. With 48 bits they compress
+# better; the few that unrelated sets then share by chance are told apart by sketches.
+_UNUSED_BITS = np.uint64(16)
 
 
 def _band_tops(percent: int, most: int) -> np.ndarray:
@@ -140,7 +143,7 @@ def _describe(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                     seen.add(name)
                     if len(grams) > tops[-2]:
                         tops = _band_tops(percent, 2 * len(grams))
-                    signed.append(signatures(grams, percent, tops).view(np.int64))
+                    signed.append((signatures(grams, percent, tops) >> _UNUSED_BITS).view(np.int64))
                     sketches.append(sketch(grams))
                 yield pa.record_batch(
                     [

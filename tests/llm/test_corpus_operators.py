@@ -227,3 +227,13 @@ def test_empty_tables_give_empty_results(spark):
 
 def test_missing_word_class():
     assert re.findall(mixing.WORD, " a b \x1c c") == ["a b", "\x1c", "c"]
+
+
+def test_signatures_are_short_and_still_tell_sets_apart(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(200))) for i in range(20)], "doc_id long, text string")
+    described = docs.mapInArrow(
+        near_duplicates._describe(5, 80), "doc_id long, n_shingles long, set_id long, signatures array<long>, sketch binary"
+    )
+    made = [s for row in described.collect() for s in row.signatures]
+    assert all(0 <= s < 1 << 48 for s in made)
+    assert len(set(made)) == len(made) > 1000
