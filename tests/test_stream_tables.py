@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
 from collections import Counter
 
 import pandas as pd
 
+from skyglow.session import written_out
 from skyglow.streaming import archive, device_filter as DF, jobs, snapshots
 from skyglow.streaming.archive import ArchiveWriter
 from skyglow.streaming.records import ENVELOPE
@@ -109,3 +111,32 @@ def test_messages_and_commands_are_told_apart_before_repetitions_are_dropped(spa
     assert [(r.msg_id, r.name, r.divisor) for r in controls.collect()] == [(2, "a", 2)]
     plan = controls._jdf.queryExecution().analyzed().toString()
     assert plan.index("Deduplicate") < plan.index("Filter isnotnull(ctl_name")
+
+
+def test_stream_messages_are_decoded_before_repetitions_are_dropped(spark):
+    message = (1, START, "NSKY/a/reading", False, b"{}", None, None, None, None)
+    name_lists = spark.createDataFrame([], "name string, list string")
+    messages, _ = jobs.split_envelopes(spark.createDataFrame([message, message], ENVELOPE), name_lists=name_lists)
+    assert [(r.msg_id, r.reason) for r in messages.collect()] == [(1, "missing_name")]
+    plan = messages._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Deduplicate") < plan.index("from_json")
+
+
+def test_a_stream_keeps_its_state_in_as_many_partitions_as_asked_for(spark, tmp_path):
+    before = spark.conf.get(jobs.SHUFFLE_PARTITIONS)
+    spark.createDataFrame([(1, START)], ENVELOPE[:2]).write.parquet(f"{tmp_path}/source")
+    for asked, got in ((3, 3), (None, int(before))):
+        writer = jobs.deduplicated(jobs.read_envelopes(spark, f"{tmp_path}/source")).writeStream.format("noop")
+        checkpoint = f"{tmp_path}/checkpoint-{asked}"
+        writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        jobs.start(spark, writer, jobs.StreamParams(state_partitions=asked)).awaitTermination()
+        assert len([p for p in os.listdir(f"{checkpoint}/state/0") if p.isdigit()]) == got
+        assert spark.conf.get(jobs.SHUFFLE_PARTITIONS) == before
+
+
+def test_rows_written_out_are_read_back_until_the_block_ends(spark):
+    with written_out(spark.range(5).selectExpr("id", "id * 2 AS twice"), spark, "test") as rows:
+        (path, *_) = rows.inputFiles()
+        assert {tuple(r) for r in rows.collect()} == {(i, 2 * i) for i in range(5)}
+        assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert not os.path.exists(os.path.dirname(path.removeprefix("file://")))
