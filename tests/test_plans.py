@@ -35,3 +35,11 @@ def test_device_resolution_broadcasts_the_device_table(spark, small_dir):
     plan = _plan(resolve_latest(t.kept(), t.devices())[0])
     assert not PYTHON_NODES.search(plan)
     assert re.search(r"BroadcastHashJoin \[name#\d+\], \[name#\d+\], Inner", plan)
+
+
+def test_the_log_is_dealt_by_message_before_it_is_decoded(spark, small_dir):
+    outcomes = Tables(spark, small_dir).outcomes()._jdf.queryExecution()
+    plan = outcomes.analyzed().toString()
+    assert plan.index("from_json") < plan.index("RepartitionByExpression [msg_id")
+    # Copies are dropped where their message was dealt to.
+    assert outcomes.executedPlan().toString().count("hashpartitioning(msg_id") == 1
